@@ -13,7 +13,7 @@ from pairdiff.jobs import catalog as C
 from pairdiff.operators import diff as D
 from pairdiff.operators import statements as S
 from pairdiff.plans import script as P
-from pairdiff.sources.staging import new_run_dir, work_dir
+from pairdiff.sources.staging import new_run_dir, publish, work_dir
 
 
 def channel_sql_literals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,9 +97,7 @@ def checksum_gated_sync(spark: SparkSession, data_dir: str, out_dir: str | None
     out_dir = out_dir or new_run_dir(spark, "gated-sync")
     sig = database_checksum_compare(spark, data_dir)
     same = [r["table_name"] for r in sig.select("table_name", "same").collect() if r["same"]]
-    spark.createDataFrame([(n,) for n in same], "table_name string").write.mode("overwrite").parquet(
-        f"{out_dir}/skipped_tables"
-    )
+    publish(spark, spark.createDataFrame([(n,) for n in same], "table_name string"), f"{out_dir}/skipped_tables")
     return P.sync_script(spark, guide_pairs(spark, data_dir), C.TARGET_DATABASE, out_dir, skip=same).select(
         *P.SCRIPT_COLUMNS
     )

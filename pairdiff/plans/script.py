@@ -18,22 +18,22 @@ How it runs at scale:
   each table's statements are written as a *part* under the output folder
   with a completion marker.  A run that is stopped and started again with
   the same arguments skips tables whose marker matches their inputs and
-  redoes the others whole (the part is overwritten, so partial output of an
-  interrupted table is discarded).
+  redoes the others whole in a fresh attempt folder; partial output of an
+  interrupted attempt has no marker and is never read.
 * Inside a part, each partition is sorted locally by (section, key); a
   statement's position is its section's offset, plus its partition's
   offset within the section, plus its index inside the partition.  Only
   one count per (section, partition) reaches the driver; there is no
   global sort, no window over the whole table and nothing is collected.
-* The script text is written with ``orderBy(seq)``: part files named in
-  order hold the statements in order.  They must be replayed in one
+* The script text is written with ``orderBy(seq)`` under
+  ``<out_dir>/script-<digest>``: part files named in order hold the
+  statements in order.  They must be replayed in one
   session for the transaction to hold.
 """
 
 from __future__ import annotations
 
 import hashlib
-import json
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -45,6 +45,7 @@ from pyspark.sql import types as T
 from pairdiff.functions.literals import quote_ident
 from pairdiff.operators import diff as D
 from pairdiff.operators.statements import DEFAULT_BATCH, table_statements
+from pairdiff.sources.staging import _hadoop, fresh_name, path_exists, publish, read_marker, write_marker
 
 # Bump when the statement format changes, so resumed runs redo old parts.
 SCRIPT_FORMAT = 1
@@ -74,17 +75,6 @@ class TablePair:
     unique: tuple[str, ...] = field(default=())
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _hadoop_path(spark, path)
-    return bool(fs.exists(p))
-
-
 def input_fingerprint(spark: SparkSession, *frames: DataFrame) -> str:
     """A digest of the files behind ``frames``: paths, sizes and modification times.
 
@@ -96,14 +86,14 @@ def input_fingerprint(spark: SparkSession, *frames: DataFrame) -> str:
         by_dir.setdefault(f.rsplit("/", 1)[0], []).append(f)
     items = []
     for d, members in sorted(by_dir.items()):
-        p, fs = _hadoop_path(spark, d)
+        p, fs = _hadoop(spark, d)
         stats = {}
         for st in fs.listStatus(p):
             stats[st.getPath().toString()] = (st.getLen(), st.getModificationTime())
         for f in members:
             ln, mt = stats.get(f, (None, None))
             if ln is None:
-                fp, ffs = _hadoop_path(spark, f)
+                fp, ffs = _hadoop(spark, f)
                 st = ffs.getFileStatus(fp)
                 ln, mt = st.getLen(), st.getModificationTime()
             items.append(f"{f}|{ln}|{mt}")
@@ -111,19 +101,6 @@ def input_fingerprint(spark: SparkSession, *frames: DataFrame) -> str:
     return hashlib.sha256("\n".join(items).encode()).hexdigest()
 
 
-def _write_marker(spark: SparkSession, path: str, payload: dict) -> None:
-    spark.createDataFrame([(json.dumps(payload, sort_keys=True),)], "value string").coalesce(1).write.mode(
-        "overwrite"
-    ).text(path)
-
-
-def _read_marker(spark: SparkSession, path: str) -> dict | None:
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        return None
-    rows = spark.read.text(path).collect()
-    return json.loads(rows[0]["value"]) if rows else None
-
-
 def positions(df: DataFrame, group_col: str, order_cols: Sequence[str], path: str) -> tuple[DataFrame, list, int]:
     """Write ``df`` with a stable replay position per row; return it, the offsets and the row count.
 
@@ -137,7 +114,7 @@ def positions(df: DataFrame, group_col: str, order_cols: Sequence[str], path: st
     """
     spark = df.sparkSession
     tagged = df.sortWithinPartitions(group_col, *order_cols).withColumn("_pos", F.monotonically_increasing_id())
-    tagged.write.mode("overwrite").parquet(path)
+    tagged.write.parquet(path)
     staged = spark.read.parquet(path)
     pid = F.shiftright(F.col("_pos"), 33)
     counts = (
@@ -171,18 +148,27 @@ def _part_dir(out_dir: str, idx: int, name: str) -> str:
 def write_table_part(
     pair: TablePair, out_dir: str, idx: int, batch_size: int, fingerprint: str
 ) -> dict:
-    """Diff one table, write its positioned statements and then its completion marker."""
+    """Diff one table and write its positioned statements to a fresh attempt folder.
+
+    The completion marker, written last, names the attempt folder; an
+    attempt interrupted before its marker is simply never read again.
+    """
     spark = pair.source.sparkSession
     a = D.align(pair.source, pair.target, pair.keys)
     stmts = table_statements(D.compare_aligned(a), pair.name, a.keys, a.types, pair.unique, batch_size)
     stmts = stmts.select("section_idx", "ord", "section", F.lit(pair.name).alias("table_name"), "rows", "statement")
     part = _part_dir(out_dir, idx, pair.name)
-    _, offsets, n = positions(stmts, "section_idx", ["ord"], f"{part}/statements")
-    marker = {"table": pair.name, "count": n, "fingerprint": fingerprint, "offsets": offsets}
-    _write_marker(spark, f"{part}/done", marker)
+    attempt = f"{part}/{fresh_name('attempt')}"
+    _, offsets, n = positions(stmts, "section_idx", ["ord"], attempt)
+    marker = {"table": pair.name, "count": n, "fingerprint": fingerprint, "offsets": offsets, "path": attempt}
+    write_marker(spark, _done_marker(part, fingerprint), marker)
     return marker
 
 
+def _done_marker(part: str, fingerprint: str) -> str:
+    return f"{part}/_done-{hashlib.sha256(fingerprint.encode()).hexdigest()[:24]}.json"
+
+
 def report_key_violations(pairs: Sequence[TablePair], out_dir: str) -> DataFrame:
     """Write, per table and side, the keys that repeat with different rows or have a null part."""
     frames = []
@@ -201,8 +187,8 @@ def report_key_violations(pairs: Sequence[TablePair], out_dir: str) -> DataFrame
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
-    out.write.mode("overwrite").parquet(f"{out_dir}/key_violations")
-    return out.sparkSession.read.parquet(f"{out_dir}/key_violations")
+    path = publish(out.sparkSession, out, f"{out_dir}/key_violations")
+    return out.sparkSession.read.parquet(path)
 
 
 def sync_script(
@@ -218,8 +204,9 @@ def sync_script(
     """Build (or finish) the sync script for ``pairs`` under ``out_dir`` and return it.
 
     Steps: check every source table's columns against the target (fails
-    naming the first missing column or differing type), write a report of
-    key violations, then write each table's part unless a valid completion
+    naming the first missing column or differing type) before any job
+    starts; write a report of key violations (``<out_dir>/key_violations``)
+    alongside the diffs; write each table's part unless a valid completion
     marker says it is done.  Tables named in ``skip`` are known to be in sync
     and contribute no statements.  Up to ``parallelism`` tables (default:
     all) are diffed at once as concurrent Spark jobs; each table's part and
@@ -228,35 +215,39 @@ def sync_script(
     """
     for p in pairs:
         D.align(p.source, p.target, p.keys)
-    if not path_exists(spark, f"{out_dir}/key_violations/_SUCCESS"):
-        report_key_violations(pairs, out_dir)
 
     def build(idx: int, p: TablePair) -> tuple[int, TablePair, dict | None]:
         if p.name in skip:
             return idx, p, None
         fp = input_fingerprint(spark, p.source, p.target) + f"|batch={batch_size}"
-        marker = _read_marker(spark, f"{_part_dir(out_dir, idx, p.name)}/done")
-        if marker is None or marker.get("fingerprint") != fp:
+        marker = read_marker(spark, _done_marker(_part_dir(out_dir, idx, p.name), fp))
+        if marker is None:
             marker = write_table_part(p, out_dir, idx, batch_size, fp)
         return idx, p, marker
 
     workers = max(1, min(parallelism or len(pairs), len(pairs)))
-    with ThreadPoolExecutor(max_workers=workers) as pool:
+    with ThreadPoolExecutor(max_workers=workers + 1) as pool:
+        report = None
+        if not path_exists(spark, f"{out_dir}/key_violations"):
+            report = pool.submit(report_key_violations, pairs, out_dir)
         parts = list(pool.map(lambda ip: build(*ip), enumerate(pairs)))
+        if report is not None:
+            report.result()
 
-    script = assemble_script(spark, out_dir, parts, target_database)
+    script = assemble_script(spark, parts, target_database)
     if write_text:
         whole = "|".join(f"{p.name}:{m['fingerprint'] if m else 'skipped'}" for _, p, m in parts)
-        whole += f"|{target_database}"
-        done = _read_marker(spark, f"{out_dir}/script_done")
-        if done is None or done.get("contents") != whole:
-            script.orderBy("seq").select("statement").write.mode("overwrite").text(f"{out_dir}/script")
-            _write_marker(spark, f"{out_dir}/script_done", {"contents": whole})
+        whole = hashlib.sha256(f"{whole}|{target_database}".encode()).hexdigest()[:24]
+        text_dir = f"{out_dir}/script-{whole}"
+        if read_marker(spark, f"{text_dir}.done.json") is None:
+            attempt = f"{text_dir}/{fresh_name('attempt')}"
+            script.orderBy("seq").select("statement").write.text(attempt)
+            write_marker(spark, f"{text_dir}.done.json", {"path": attempt})
     return script
 
 
 def assemble_script(
-    spark: SparkSession, out_dir: str, parts: Sequence[tuple[int, TablePair, dict | None]], target_database: str
+    spark: SparkSession, parts: Sequence[tuple[int, TablePair, dict | None]], target_database: str
 ) -> DataFrame:
     """Union the frame and the table parts, shifting each part's positions by the statements before it."""
     head = frame_head(target_database)
@@ -273,7 +264,7 @@ def assemble_script(
     for idx, p, marker in parts:
         if not marker or marker["count"] == 0:
             continue
-        staged = spark.read.parquet(f"{_part_dir(out_dir, idx, p.name)}/statements")
+        staged = spark.read.parquet(marker["path"])
         numbered = with_positions(staged, "section_idx", marker["offsets"], offset)
         frames.append(
             numbered.select(F.col("local_seq").cast("long").alias("seq"), "section", "table_name", "statement")
