@@ -1,0 +1,2 @@
+-- Each distinct export person row once.
+SELECT DISTINCT * FROM person_new

@@ -108,19 +108,24 @@ def publish(spark: SparkSession, df: DataFrame, base: str, fmt: str = "parquet",
     return path
 
 
-def current(spark: SparkSession, base: str) -> dict | None:
-    """The marker of the newest published version under ``base``, or None."""
+def latest_marker(spark: SparkSession, base: str, prefix: str) -> dict | None:
+    """The payload of the last marker (by name) under ``base`` whose name starts with ``prefix``."""
     p, fs = _hadoop(spark, base)
     if not fs.exists(p):
         return None
     names = sorted(
         st.getPath().getName()
         for st in fs.listStatus(p)
-        if st.getPath().getName().startswith("_current-") and st.getPath().getName().endswith(".json")
+        if st.getPath().getName().startswith(prefix) and st.getPath().getName().endswith(".json")
     )
     return read_marker(spark, f"{base}/{names[-1]}") if names else None
 
 
+def current(spark: SparkSession, base: str) -> dict | None:
+    """The marker of the newest published version under ``base``, or None."""
+    return latest_marker(spark, base, "_current-")
+
+
 def read_current(spark: SparkSession, base: str) -> DataFrame:
     """The newest published version under ``base``."""
     m = current(spark, base)
