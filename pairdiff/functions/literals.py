@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pairdiff.functions.names import col
 from pairdiff.functions.text import DATE_FORMAT, TIMESTAMP_FORMAT, UnsupportedTypeError
 
 # MySQL string escapes, in the order they must be applied: the backslash
@@ -43,9 +44,9 @@ def _quoted(c: Column) -> Column:
     return F.concat(F.lit("'"), c, F.lit("'"))
 
 
-def sql_literal(col: Column | str, dtype: T.DataType) -> Column:
+def sql_literal(value: Column | str, dtype: T.DataType) -> Column:
     """MySQL literal of one value: ``NULL``, a bare number, or a quoted string."""
-    c = F.col(col) if isinstance(col, str) else col
+    c = col(value) if isinstance(value, str) else value
     if isinstance(dtype, T.StringType):
         body = _quoted(escape_string(c))
     elif isinstance(dtype, T.BooleanType):
@@ -70,7 +71,7 @@ def sql_literal(col: Column | str, dtype: T.DataType) -> Column:
 
 def literal_columns(df: DataFrame) -> DataFrame:
     """Every cell of ``df`` as a MySQL literal; same column names and order, all strings."""
-    return df.select(*[sql_literal(F.col(f.name), f.dataType).alias(f.name) for f in df.schema.fields])
+    return df.select(*[sql_literal(col(f.name), f.dataType).alias(f.name) for f in df.schema.fields])
 
 
 def assignment(name: str, literal: Column) -> Column:

@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pairdiff.functions.names import col
+
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 DATE_FORMAT = "yyyy-MM-dd"
 
@@ -30,9 +32,9 @@ class UnsupportedTypeError(TypeError):
     """Raised for column types that have no text or literal form."""
 
 
-def text_form(col: Column | str, dtype: T.DataType) -> Column:
+def text_form(value: Column | str, dtype: T.DataType) -> Column:
     """Text form of one value; null stays null."""
-    c = F.col(col) if isinstance(col, str) else col
+    c = col(value) if isinstance(value, str) else value
     if isinstance(dtype, T.StringType):
         return c
     if isinstance(dtype, T.BooleanType):
@@ -53,7 +55,7 @@ def text_form(col: Column | str, dtype: T.DataType) -> Column:
 def text_columns(df: DataFrame, cols: Sequence[str]) -> list[Column]:
     """Text forms of ``cols`` of ``df``, in the given order."""
     types = {f.name: f.dataType for f in df.schema.fields}
-    return [text_form(F.col(c), types[c]) for c in cols]
+    return [text_form(col(c), types[c]) for c in cols]
 
 
 def joined_text(
@@ -77,7 +79,7 @@ def joined_text(
 
 def null_bitmap(cols: Sequence[str]) -> Column:
     """One character per column, ``1`` if the value is null else ``0``."""
-    return F.concat(*[F.when(F.col(c).isNull(), F.lit("1")).otherwise(F.lit("0")) for c in cols])
+    return F.concat(*[F.when(col(c).isNull(), F.lit("1")).otherwise(F.lit("0")) for c in cols])
 
 
 def exact_encoding(df: DataFrame, cols: Sequence[str]) -> Column:

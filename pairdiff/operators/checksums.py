@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pairdiff.functions.hashing import exact_fingerprint, hex_digest, slice_sums, slice_xor_hex
 from pairdiff.functions.text import joined_text, null_bitmap
 from pairdiff.operators import diff as D
+from pairdiff.functions.names import col, cols
 
 SUM_NAMES = ("s1", "s2", "s3", "s4")
 
@@ -90,10 +91,10 @@ def checksum_buckets(
 ) -> DataFrame:
     """Per key range: ``bucket``, ``cnt``, ``min_<key>``, ``s1``-``s4`` and ``sig``."""
     h = hash_col if hash_col is not None else row_hash(df, cols, algo, sep)
-    g = df.select(bucket_label(F.col(key), pad, prefix_len).alias("bucket"), F.col(key), h.alias("_h"))
+    g = df.select(bucket_label(col(key), pad, prefix_len).alias("bucket"), col(key), h.alias("_h"))
     out = g.groupBy("bucket").agg(
         F.count(F.lit(1)).alias("cnt"),
-        F.min(key).alias(f"min_{key}"),
+        F.min(col(key)).alias(f"min_{key}"),
         *[s.alias(n) for s, n in zip(slice_sums(F.col("_h")), SUM_NAMES)],
     )
     return _with_sig(out)
@@ -164,7 +165,7 @@ def restrict_to_ranges(df: DataFrame, key: str, ranges: DataFrame, prefix_len: i
     The range list is tiny next to the table; adaptive execution turns the
     semi join into a broadcast once its real size is known.
     """
-    tagged = df.withColumn("_bucket", bucket_label(F.col(key), pad, prefix_len))
+    tagged = df.withColumn("_bucket", bucket_label(col(key), pad, prefix_len))
     return tagged.join(ranges.withColumnRenamed("bucket", "_bucket"), "_bucket", "left_semi").drop("_bucket")
 
 

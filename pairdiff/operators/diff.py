@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pairdiff.functions.names import col, cols
 from pairdiff.functions.text import text_form
 from pairdiff.sources.tables import SchemaMismatchError
 
@@ -100,15 +101,15 @@ def align(
             raise SchemaMismatchError(f"column type(s) differ: {', '.join(bad)}")
     for f in src_fields:
         _check_comparable(f.name, f.dataType)
-    cols = tuple(f.name for f in src_fields)
-    tgt = target.select(*[target[tgt_fields[c.lower()].name].alias(c) for c in cols])
+    names = tuple(f.name for f in src_fields)
+    tgt = target.select(*[col(tgt_fields[c.lower()].name).alias(c) for c in names])
     src_lower = set(src_names)
     target_only = tuple(f.name for f in target.schema.fields if f.name.lower() not in src_lower)
-    return Aligned(source, tgt, cols, keys, target_only)
+    return Aligned(source, tgt, names, keys, target_only)
 
 
 def keys_present(keys: Sequence[str]) -> Column:
-    return reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    return reduce(lambda a, b: a & b, [col(k).isNotNull() for k in keys])
 
 
 def collapse(df: DataFrame, keys: Sequence[str], values: Sequence[str], tag: str) -> DataFrame:
@@ -120,19 +121,19 @@ def collapse(df: DataFrame, keys: Sequence[str], values: Sequence[str], tag: str
     """
     clean = df.where(keys_present(keys))
     if values:
-        row = F.struct(*[F.col(v) for v in values])
-        g = clean.groupBy(*keys).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+        row = F.struct(*cols(values))
+        g = clean.groupBy(*cols(keys)).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
         return g.select(
-            *keys,
+            *cols(keys),
             F.col("_lo").alias(f"{tag}_row"),
             (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias(f"{tag}_conflict"),
         )
-    g = clean.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    return g.select(*keys, F.struct(F.lit(True).alias("present")).alias(f"{tag}_row"), F.lit(False).alias(f"{tag}_conflict"))
+    g = clean.groupBy(*cols(keys)).agg(F.count(F.lit(1)).alias("_n"))
+    return g.select(*cols(keys), F.struct(F.lit(True).alias("present")).alias(f"{tag}_row"), F.lit(False).alias(f"{tag}_conflict"))
 
 
-def _full_struct(cols: Sequence[str], keys: Sequence[str], row: str) -> Column:
-    return F.struct(*[(F.col(c) if c in keys else F.col(row)[c]).alias(c) for c in cols])
+def _full_struct(names: Sequence[str], keys: Sequence[str], row: str) -> Column:
+    return F.struct(*[(col(c) if c in keys else F.col(row)[c]).alias(c) for c in names])
 
 
 def compare(
@@ -157,7 +158,7 @@ def compare(
 
 
 def compare_aligned(a: Aligned, include_conflicts: bool = False, include_identical: bool = True) -> DataFrame:
-    keys, values, cols = a.keys, a.values, a.columns
+    keys, values, names = a.keys, a.values, a.columns
     ps = collapse(a.source, keys, values, "s").withColumn("s_in", F.lit(True))
     pt = collapse(a.target, keys, values, "t").withColumn("t_in", F.lit(True))
     j = ps.join(pt, list(keys), "full_outer")
@@ -179,13 +180,13 @@ def compare_aligned(a: Aligned, include_conflicts: bool = False, include_identic
         .otherwise(F.lit(IDENTICAL))
     )
     out = j.select(
-        *keys,
+        *cols(keys),
         op.alias("op"),
         F.when(s_in & t_in & ~conflict & any_diff, changed_all)
         .otherwise(F.array().cast("array<string>"))
         .alias("changed"),
-        F.when(s_in, _full_struct(cols, keys, "s_row")).alias("src"),
-        F.when(t_in, _full_struct(cols, keys, "t_row")).alias("tgt"),
+        F.when(s_in, _full_struct(names, keys, "s_row")).alias("src"),
+        F.when(t_in, _full_struct(names, keys, "t_row")).alias("tgt"),
     )
     if not include_conflicts:
         out = out.where(F.col("op") != CONFLICT)
@@ -203,13 +204,13 @@ def table_diff(
     """Key columns, ``op`` and ``changed`` for every non-conflicting key."""
     keys = check_keys(keys)
     changes = compare(source, target, keys, include_identical=include_identical)
-    return changes.select(*keys, "op", "changed")
+    return changes.select(*cols(keys), "op", "changed")
 
 
 def conflict_keys(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keys that hold two or more different rows on either side."""
     keys = check_keys(keys)
-    return compare(source, target, keys, include_conflicts=True).where(F.col("op") == CONFLICT).select(*keys)
+    return compare(source, target, keys, include_conflicts=True).where(F.col("op") == CONFLICT).select(*cols(keys))
 
 
 def rows_to_insert(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -220,16 +221,16 @@ def rows_to_insert(source: DataFrame, target: DataFrame, keys: Sequence[str]) ->
     """
     keys = check_keys(keys)
     a = align(source, target, keys)
-    tkeys = a.target.select(*keys).where(keys_present(keys)).distinct()
-    return a.source.distinct().join(tkeys, list(keys), "left_anti").select(*a.columns)
+    tkeys = a.target.select(*cols(keys)).where(keys_present(keys)).distinct()
+    return a.source.distinct().join(tkeys, list(keys), "left_anti").select(*cols(a.columns))
 
 
 def rows_to_delete(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Distinct non-null target keys that do not occur in the source (anti join)."""
     keys = check_keys(keys)
     a = align(source, target, keys)
-    skeys = a.source.select(*keys).where(keys_present(keys)).distinct()
-    tkeys = a.target.select(*keys).where(keys_present(keys)).distinct()
+    skeys = a.source.select(*cols(keys)).where(keys_present(keys)).distinct()
+    tkeys = a.target.select(*cols(keys)).where(keys_present(keys)).distinct()
     return tkeys.join(skeys, list(keys), "left_anti")
 
 
@@ -240,7 +241,7 @@ def rows_to_update(source: DataFrame, target: DataFrame, keys: Sequence[str]) ->
     ch = compare_aligned(a).where(F.col("op") == UPDATE)
     vals = a.values
     return ch.select(
-        *keys,
+        *cols(keys),
         *[F.col("src")[v].alias(f"src_{v}") for v in vals],
         *[F.col("tgt")[v].alias(f"tgt_{v}") for v in vals],
     )
@@ -262,14 +263,14 @@ def column_changes(changes: DataFrame, keys: Sequence[str], types: dict[str, T.D
         ]
     )
     upd = changes.where(F.col("op") == UPDATE)
-    return upd.select(*keys, F.inline(F.filter(cells, lambda x: x["_hit"]))).drop("_hit")
+    return upd.select(*cols(keys), F.inline(F.filter(cells, lambda x: x["_hit"]))).drop("_hit")
 
 
 def matched_rows(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Distinct source rows whose key occurs in the target (semi join)."""
     keys = check_keys(keys)
     a = align(source, target, keys)
-    tkeys = a.target.select(*keys).where(keys_present(keys)).distinct()
+    tkeys = a.target.select(*cols(keys)).where(keys_present(keys)).distinct()
     return a.source.distinct().join(tkeys, list(keys), "left_semi")
 
 
@@ -297,12 +298,12 @@ def keyless_diff(source: DataFrame, target: DataFrame) -> DataFrame:
     count (partial aggregation collapses hot copies before the shuffle).
     """
     a = align(source, target)
-    cols = list(a.columns)
-    sc = a.source.groupBy(*cols).agg(F.count(F.lit(1)).alias("src_copies")).alias("s")
-    tc = a.target.groupBy(*cols).agg(F.count(F.lit(1)).alias("tgt_copies")).alias("t")
-    j = _null_safe_join(sc, tc, cols, "full_outer")
+    names = list(a.columns)
+    sc = a.source.groupBy(*cols(names)).agg(F.count(F.lit(1)).alias("src_copies")).alias("s")
+    tc = a.target.groupBy(*cols(names)).agg(F.count(F.lit(1)).alias("tgt_copies")).alias("t")
+    j = _null_safe_join(sc, tc, names, "full_outer")
     return j.select(
-        *[F.coalesce(sc[c], tc[c]).alias(c) for c in cols],
+        *[F.coalesce(sc[c], tc[c]).alias(c) for c in names],
         F.coalesce(sc["src_copies"], F.lit(0)).alias("src_copies"),
         F.coalesce(tc["tgt_copies"], F.lit(0)).alias("tgt_copies"),
     ).where(F.col("src_copies") != F.col("tgt_copies"))
@@ -316,13 +317,12 @@ def key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     made of repeated rows never lands whole in one task.
     """
     keys = check_keys(keys)
-    cols = df.columns
-    per_row = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    g = per_row.groupBy(*keys).agg(
+    per_row = df.groupBy(*cols(df.columns)).agg(F.count(F.lit(1)).alias("_n"))
+    g = per_row.groupBy(*cols(keys)).agg(
         F.sum("_n").alias("row_count"),
         F.count(F.lit(1)).alias("distinct_rows"),
     )
-    any_null = reduce(lambda x, y: x | y, [F.col(k).isNull() for k in keys])
+    any_null = reduce(lambda x, y: x | y, [col(k).isNull() for k in keys])
     return g.where(any_null | (F.col("row_count") > 1))
 
 
@@ -338,12 +338,12 @@ def apply_changes(source: DataFrame, target: DataFrame, keys: Sequence[str]) ->
     keys = check_keys(keys)
     a = align(source, target, keys)
     ch = compare_aligned(a, include_conflicts=True, include_identical=True)
-    cols = list(a.columns)
+    names = cols(a.columns)
     clean = ch.where(F.col("op").isin(INSERT, UPDATE, IDENTICAL)).select("src.*")
-    conflicted = ch.where(F.col("op") == CONFLICT).select(*keys)
-    kept = a.target.distinct().join(conflicted, list(keys), "left_semi").select(*cols)
+    conflicted = ch.where(F.col("op") == CONFLICT).select(*cols(keys))
+    kept = a.target.distinct().join(conflicted, list(keys), "left_semi").select(*names)
     null_keyed = a.source.where(~keys_present(keys)).distinct()
-    return clean.select(*cols).unionByName(kept).unionByName(null_keyed)
+    return clean.select(*names).unionByName(kept).unionByName(null_keyed)
 
 
 def upsert(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -357,15 +357,15 @@ def upsert(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFra
     keys = check_keys(keys)
     a = align(source, target, keys)
     ch = compare_aligned(a, include_conflicts=True, include_identical=True)
-    cols = list(a.columns)
+    names = cols(a.columns)
     from_source = ch.where(F.col("op").isin(INSERT, UPDATE, IDENTICAL)).select("src.*")
     from_target = ch.where(F.col("op") == DELETE).select("tgt.*")
-    conflicted = ch.where(F.col("op") == CONFLICT).select(*keys)
-    kept = a.target.distinct().join(conflicted, list(keys), "left_semi").select(*cols)
+    conflicted = ch.where(F.col("op") == CONFLICT).select(*cols(keys))
+    kept = a.target.distinct().join(conflicted, list(keys), "left_semi").select(*names)
     null_keyed = a.source.where(~keys_present(keys)).unionByName(a.target.where(~keys_present(keys))).distinct()
     return (
-        from_source.select(*cols)
-        .unionByName(from_target.select(*cols))
+        from_source.select(*names)
+        .unionByName(from_target.select(*names))
         .unionByName(kept)
         .unionByName(null_keyed)
     )

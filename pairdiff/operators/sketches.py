@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairdiff.operators import diff as D
+from pairdiff.functions.names import col, cols
 
 # Bits per Spark bitmap bucket (bitmap_construct_agg builds 4 KiB bitmaps).
 BITMAP_BUCKET_BITS = 32768
@@ -28,7 +29,7 @@ SAMPLE_RESOLUTION = 1_000_000
 def approx_key_count(df: DataFrame, keys: Sequence[str], rsd: float = 0.01) -> Column:
     """Aggregate: approximate number of distinct non-null key values."""
     present = D.keys_present(keys)
-    return F.approx_count_distinct(F.when(present, F.struct(*keys)), rsd)
+    return F.approx_count_distinct(F.when(present, F.struct(*cols(keys))), rsd)
 
 
 def key_sample(df: DataFrame, keys: Sequence[str], fraction: float) -> DataFrame:
@@ -36,7 +37,7 @@ def key_sample(df: DataFrame, keys: Sequence[str], fraction: float) -> DataFrame
     if not 0 < fraction <= 1:
         raise ValueError("fraction must be in (0, 1]")
     cut = int(round(fraction * SAMPLE_RESOLUTION))
-    return df.where(F.pmod(F.xxhash64(*keys), F.lit(SAMPLE_RESOLUTION)) < F.lit(cut))
+    return df.where(F.pmod(F.xxhash64(*cols(keys)), F.lit(SAMPLE_RESOLUTION)) < F.lit(cut))
 
 
 def estimate_changes(source: DataFrame, target: DataFrame, keys: Sequence[str], fraction: float = 0.25) -> DataFrame:
@@ -61,7 +62,7 @@ def estimate_changes(source: DataFrame, target: DataFrame, keys: Sequence[str],
 
 def _positions(keys: Sequence[str], num_hashes: int, num_bits: int) -> list[Column]:
     """``num_hashes`` 1-based bit positions of the key in a filter of ``num_bits`` bits."""
-    return [F.pmod(F.xxhash64(F.lit(i), *[F.col(k) for k in keys]), F.lit(num_bits)) + F.lit(1) for i in range(num_hashes)]
+    return [F.pmod(F.xxhash64(F.lit(i), *[col(k) for k in keys]), F.lit(num_bits)) + F.lit(1) for i in range(num_hashes)]
 
 
 def bloom_filter(df: DataFrame, keys: Sequence[str], num_bits: int, num_hashes: int) -> DataFrame:
@@ -109,7 +110,7 @@ def absent_keys_bloom(
     if num_bits // 8 > max_filter_bytes:
         return D.rows_to_delete(target, source, keys)
     bf = F.broadcast(bloom_filter(target, keys, num_bits, num_hashes))
-    probe = source.where(D.keys_present(keys)).select(*keys)
+    probe = source.where(D.keys_present(keys)).select(*cols(keys))
     tests = []
     for i, p in enumerate(_positions(keys, num_hashes, num_bits)):
         probe = probe.withColumn(f"_p{i}", p)
@@ -117,4 +118,4 @@ def absent_keys_bloom(
         probe = probe.join(side, F.bitmap_bucket_number(F.col(f"_p{i}")) == F.col(f"_b{i}"), "left")
         tests.append(_bit_is_set(F.col(f"_m{i}"), F.bitmap_bit_position(F.col(f"_p{i}"))))
     all_set = reduce(lambda a, b: a & b, tests)
-    return probe.where(~all_set).select(*keys).distinct()
+    return probe.where(~all_set).select(*cols(keys)).distinct()

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from pairdiff.functions.literals import assignment, key_condition, quote_ident, sql_literal
 from pairdiff.operators import diff as D
+from pairdiff.functions.names import col, cols
 
 SECTIONS = ("delete", "update", "insert")
 DEFAULT_BATCH = 200
@@ -27,7 +28,7 @@ DEFAULT_BATCH = 200
 
 def _where_keys(keys: Sequence[str], types: dict[str, T.DataType], row: str | None = None) -> Column:
     def ref(k: str) -> Column:
-        return F.col(k) if row is None else F.col(row)[k]
+        return col(k) if row is None else F.col(row)[k]
 
     return F.concat_ws(" AND ", *[key_condition(k, sql_literal(ref(k), types[k])) for k in keys])
 
@@ -41,7 +42,7 @@ def delete_statements(keys_df: DataFrame, table: str, keys: Sequence[str]) -> Da
     """One ``DELETE`` per row of ``keys_df`` (a frame of key columns)."""
     keys = D.check_keys(keys)
     types = {f.name: f.dataType for f in keys_df.schema.fields}
-    return keys_df.select(*keys, delete_statement(table, keys, types).alias("statement"))
+    return keys_df.select(*cols(keys), delete_statement(table, keys, types).alias("statement"))
 
 
 def update_statement(
@@ -63,7 +64,7 @@ def update_statement(
             for v in values
         ],
     )
-    conds = [key_condition(k, sql_literal(F.col(k), types[k])) for k in keys]
+    conds = [key_condition(k, sql_literal(col(k), types[k])) for k in keys]
     conds += [
         key_condition(u, sql_literal(F.col("tgt")[u], types[u]), F.col("tgt")[u].isNull()) for u in unique
     ]
@@ -78,24 +79,24 @@ def update_statements(
     keys = D.check_keys(keys)
     values = [c for c in types if c not in keys]
     upd = changes.where(F.col("op") == D.UPDATE)
-    return upd.select(*keys, update_statement(table, keys, values, types, unique).alias("statement"))
+    return upd.select(*cols(keys), update_statement(table, keys, values, types, unique).alias("statement"))
 
 
 def insert_set_statement(table: str, cols: Sequence[str], types: dict[str, T.DataType]) -> Column:
     """Single-row ``INSERT INTO `t` SET `a`=1,`b`='x';`` from the current row's columns."""
-    sets = F.concat_ws(",", *[assignment(c, sql_literal(F.col(c), types[c])) for c in cols])
+    sets = F.concat_ws(",", *[assignment(c, sql_literal(col(c), types[c])) for c in cols])
     return F.concat(F.lit(f"INSERT INTO {quote_ident(table)} SET "), sets, F.lit(";"))
 
 
 def insert_statements(rows: DataFrame, table: str) -> DataFrame:
     """One single-row ``INSERT ... SET`` per row of ``rows``; no multi-row header is emitted."""
     types = {f.name: f.dataType for f in rows.schema.fields}
-    return rows.select(*rows.columns, insert_set_statement(table, rows.columns, types).alias("statement"))
+    return rows.select(*cols(rows.columns), insert_set_statement(table, rows.columns, types).alias("statement"))
 
 
 def value_tuple(cols: Sequence[str], types: dict[str, T.DataType]) -> Column:
     """``(v1,v2,...)`` of MySQL literals."""
-    return F.concat(F.lit("("), F.concat_ws(",", *[sql_literal(F.col(c), types[c]) for c in cols]), F.lit(")"))
+    return F.concat(F.lit("("), F.concat_ws(",", *[sql_literal(col(c), types[c]) for c in cols]), F.lit(")"))
 
 
 def bulk_insert_statements(
@@ -116,12 +117,12 @@ def bulk_insert_statements(
     if batch_size < 1:
         raise ValueError("batch_size must be at least 1")
     keys = D.check_keys(keys)
-    cols = rows.columns
+    names = rows.columns
     types = {f.name: f.dataType for f in rows.schema.fields}
-    header = f"INSERT INTO {quote_ident(table)}(" + ",".join(quote_ident(c) for c in cols) + ") VALUES"
-    positioned = rows.sortWithinPartitions(*keys).select(
-        F.struct(*keys).alias("_key"),
-        value_tuple(cols, types).alias("_tuple"),
+    header = f"INSERT INTO {quote_ident(table)}(" + ",".join(quote_ident(c) for c in names) + ") VALUES"
+    positioned = rows.sortWithinPartitions(*cols(keys)).select(
+        F.struct(*cols(keys)).alias("_key"),
+        value_tuple(names, types).alias("_tuple"),
         F.monotonically_increasing_id().alias("_pos"),
     )
     part = F.shiftright(F.col("_pos"), 33)
@@ -157,12 +158,11 @@ def table_statements(
     updates before inserts, so a key that moves can never collide.
     """
     keys = D.check_keys(keys)
-    cols = list(types)
-    values = [c for c in cols if c not in keys]
+    values = [c for c in types if c not in keys]
     dels = changes.where(F.col("op") == D.DELETE).select(
         F.lit("delete").alias("section"),
         F.lit(0).alias("section_idx"),
-        F.struct(*keys).alias("ord"),
+        F.struct(*cols(keys)).alias("ord"),
         F.lit(1).alias("rows"),
         delete_statement(table, keys, types).alias("statement"),
     )
@@ -171,7 +171,7 @@ def table_statements(
         upd = changes.where(F.col("op") == D.UPDATE).select(
             F.lit("update").alias("section"),
             F.lit(1).alias("section_idx"),
-            F.struct(*keys).alias("ord"),
+            F.struct(*cols(keys)).alias("ord"),
             F.lit(1).alias("rows"),
             update_statement(table, keys, values, types, unique).alias("statement"),
         )

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
+from pairdiff.functions.names import cols
 
 
 def fold_text(value: str) -> str:
@@ -41,4 +42,4 @@ def null_empty_cells(cells: DataFrame) -> DataFrame:
     old_null = F.col("old_value").isNull() & (F.col("new_value") == F.lit(""))
     new_null = F.col("new_value").isNull() & (F.col("old_value") == F.lit(""))
     keys = [c for c in cells.columns if c not in ("column_name", "old_value", "new_value")]
-    return cells.where(old_null | new_null).select(*keys, "column_name", old_null.alias("old_is_null"))
+    return cells.where(old_null | new_null).select(*cols(keys), "column_name", old_null.alias("old_is_null"))

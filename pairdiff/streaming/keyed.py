@@ -20,13 +20,14 @@ from pairdiff.operators import checksums as K
 from pairdiff.operators import diff as D
 from pairdiff.sources.staging import fresh_name, latest_marker, publish, read_marker, write_marker
 from pairdiff.streaming.state import latest_state, run_to_end
+from pairdiff.functions.names import col, cols
 
 
 def key_state(stream: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, T.StructType]:
     """Streaming aggregate: per non-null key the smallest and largest row seen so far."""
     values = [c for c in stream.columns if c not in keys]
     row = F.struct(*values)
-    agg = stream.where(D.keys_present(keys)).groupBy(*keys).agg(F.min(row).alias("lo"), F.max(row).alias("hi"))
+    agg = stream.where(D.keys_present(keys)).groupBy(*cols(keys)).agg(F.min(row).alias("lo"), F.max(row).alias("hi"))
     fields = {f.name: f for f in stream.schema.fields}
     vt = T.StructType([fields[v] for v in values])
     schema = T.StructType([fields[k] for k in keys] + [T.StructField("lo", vt), T.StructField("hi", vt)])
@@ -40,8 +41,8 @@ def rows_from_state(state: DataFrame, keys: Sequence[str], columns: Sequence[str
     clean key, different for a conflict), so the two rows stand in for all
     rows of the key that were streamed.
     """
-    lo = state.select(*keys, "lo.*")
-    hi = state.select(*keys, "hi.*")
+    lo = state.select(*cols(keys), "lo.*")
+    hi = state.select(*cols(keys), "hi.*")
     return lo.unionByName(hi).distinct().select(*columns)
 
 
@@ -132,7 +133,7 @@ def stream_distinct_rows(spark: SparkSession, stream: DataFrame, out_dir: str) -
 
 def stream_rows_per_hour(spark: SparkSession, stream: DataFrame, time_col: str, out_dir: str) -> DataFrame:
     """Distinct rows per hour of ``time_col``; late rows count in their own hour, none are dropped."""
-    hour = F.date_trunc("hour", F.col(time_col)).cast("timestamp_ntz")
+    hour = F.date_trunc("hour", col(time_col)).cast("timestamp_ntz")
     agg = stream.dropDuplicates().groupBy(hour.alias("hour_start")).agg(F.count(F.lit(1)).alias("rows"))
     schema = T.StructType([T.StructField("hour_start", T.TimestampNTZType()), T.StructField("rows", T.LongType())])
     run_to_end(agg, f"{out_dir}/updates", f"{out_dir}/checkpoint", "update")
@@ -141,13 +142,13 @@ def stream_rows_per_hour(spark: SparkSession, stream: DataFrame, time_col: str,
 
 def stream_key_violations(spark: SparkSession, stream: DataFrame, keys: Sequence[str], out_dir: str) -> DataFrame:
     """Keys that repeat or have a null part, from a running count per distinct row."""
-    cols = stream.columns
-    agg = stream.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    names = stream.columns
+    agg = stream.groupBy(*cols(names)).agg(F.count(F.lit(1)).alias("_n"))
     schema = T.StructType(list(stream.schema.fields) + [T.StructField("_n", T.LongType(), False)])
     run_to_end(agg, f"{out_dir}/updates", f"{out_dir}/checkpoint", "update")
-    per_row = latest_state(spark, f"{out_dir}/updates", cols, schema)
-    g = per_row.groupBy(*keys).agg(F.sum("_n").cast("bigint").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows"))
+    per_row = latest_state(spark, f"{out_dir}/updates", names, schema)
+    g = per_row.groupBy(*cols(keys)).agg(F.sum("_n").cast("bigint").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows"))
     any_null = F.lit(False)
     for k in keys:
-        any_null = any_null | F.col(k).isNull()
+        any_null = any_null | col(k).isNull()
     return g.where(any_null | (F.col("row_count") > 1))

@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 
 from pairdiff.sources.staging import _hadoop, fresh_name, read_marker, write_marker
 from pairdiff.sources.tables import table_path
+from pairdiff.functions.names import cols
 
 
 def read_stream(
@@ -105,6 +106,6 @@ def latest_state(spark: SparkSession, out_dir: str, groups: Sequence[str], schem
     )
     values = [c for c in schema.fieldNames() if c not in groups]
     if not values:
-        return updates.select(*groups).distinct()
-    latest = updates.groupBy(*groups).agg(F.max_by(F.struct(*values), F.col("_batch")).alias("_v"))
-    return latest.select(*groups, *[F.col("_v")[v].alias(v) for v in values])
+        return updates.select(*cols(groups)).distinct()
+    latest = updates.groupBy(*cols(groups)).agg(F.max_by(F.struct(*values), F.col("_batch")).alias("_v"))
+    return latest.select(*cols(groups), *[F.col("_v")[v].alias(v) for v in values])
