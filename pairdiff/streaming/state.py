@@ -36,14 +36,19 @@ from pairdiff.functions.names import cols
 def read_stream(
     spark: SparkSession,
     location: str,
-    table: str,
+    table: str | None,
     schema: T.StructType,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream the Parquet files of ``table``: its own folder, or ``<table>.parquet`` files in ``location``."""
+    """Stream the Parquet files of ``table``: its own folder, or ``<table>.parquet`` files in ``location``.
+
+    With ``table=None`` every Parquet file landing in ``location`` is read.
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if table is None:
+        return reader.parquet(location)
     path = table_path(location, table)
     if "://" in path or os.path.isdir(path):
         return reader.parquet(path)
