@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairdiff.functions.hashing import row_fingerprint
+from pairdiff.functions.hashing import row_fingerprint, slice_sums
 from pairdiff.jobs import catalog as C
 from pairdiff.operators import checksums as K
 
@@ -98,3 +98,66 @@ def database_checksum_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     for n in K.SUM_NAMES:
         same = same & (F.col(f"src_{n}") == F.col(f"tgt_{n}"))
     return out.withColumn("same", same)
+
+
+# MySQL sums CONV() strings as doubles and prints a double without an
+# exponent only below 10^15; below that bound every sum of 32-bit slices is
+# exact in a double, so the printed digits equal the exact decimal sum.
+MYSQL_PLAIN_DOUBLE_LIMIT = 10**15
+
+
+def _mysql_sig(df: DataFrame, keep: tuple[str, ...] | list[str] = ()) -> DataFrame:
+    exact = F.lit(True)
+    for n in K.SUM_NAMES:
+        exact = exact & (F.col(n) < F.lit(MYSQL_PLAIN_DOUBLE_LIMIT).cast("decimal(20,0)"))
+    return df.select(
+        *keep,
+        "cnt",
+        F.when(exact, F.concat(*[F.col(n).cast("string") for n in K.SUM_NAMES])).alias("sig"),
+        exact.alias("exact"),
+    )
+
+
+def mysql_digest_parity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hand-run checksum queries' results exactly as the MySQL server prints them.
+
+    Rows: ``query`` (which hand-run query), ``bucket`` (null for whole-table
+    signatures), ``cnt``, ``sig`` and ``exact``.  ``sig`` is the
+    concatenation of the four slice sums as MySQL's ``CONCAT(SUM(CONV(...)))``
+    prints them.  MySQL adds the ``CONV`` strings as doubles, so the digits
+    are guaranteed equal only while every sum stays below 10^15; above that
+    ``exact`` is false and ``sig`` is null rather than a guess.
+
+    * ``channel_sha1_sum``: SHA-1 over ``nid`` and ``strname`` joined by ``/##/``.
+    * ``schedule_md5_sum_nullsafe``: MD5 over id, description, start and end,
+      nulls as ``#NULL#``, timestamps with six fraction digits (a
+      ``DATETIME(6)`` column).
+    * ``person_md5_buckets``: per key range as the hand-run query groups it:
+      sign and the id padded to nine digits (longer ids cut to nine, as
+      MySQL's ``LPAD`` does), first four characters.
+
+    The hand-run XOR query is not reproduced: it reads a session variable
+    before assigning it, so half of its digest depends on the server's row
+    order and cannot be matched by any order-independent computation.
+    """
+    channel = C.source(spark, data_dir, C.CHANNEL)
+    schedule = C.source(spark, data_dir, C.SCHEDULE)
+    person = C.source(spark, data_dir, C.PERSON)
+    a = _mysql_sig(K.checksum_sum(channel, ["nid", "strname"], "sha1", K.SUM_SEPARATOR)).select(
+        F.lit("channel_sha1_sum").alias("query"), F.lit(None).cast("string").alias("bucket"), "cnt", "sig", "exact"
+    )
+    b = _mysql_sig(
+        K.checksum_sum(schedule, SCHEDULE_SUM_COLUMNS, "md5", K.SUM_SEPARATOR, K.SUM_NULL_MARKER)
+    ).select(F.lit("schedule_md5_sum_nullsafe").alias("query"), F.lit(None).cast("string").alias("bucket"), "cnt", "sig", "exact")
+    h = K.row_hash(person, ["nid", "strname"], "md5", K.BUCKET_SEPARATOR)
+    digits = F.regexp_replace(F.col("nid").cast("string"), "^-", "")
+    label = F.substring(
+        F.concat(F.when(F.col("nid") < 0, F.lit("-")).otherwise(F.lit("+")), F.lpad(digits, 9, "0")), 1, 4
+    )
+    per_bucket = (
+        person.select(label.alias("bucket"), h.alias("_h"))
+        .groupBy("bucket")
+        .agg(F.count(F.lit(1)).alias("cnt"), *[s.alias(n) for s, n in zip(slice_sums(F.col("_h")), K.SUM_NAMES)])
+    )
+    c = _mysql_sig(per_bucket, keep=["bucket"]).select(F.lit("person_md5_buckets").alias("query"), "bucket", "cnt", "sig", "exact")
+    return a.unionByName(b).unionByName(c)

@@ -1,0 +1,21 @@
+-- The hand-run checksum queries as MySQL prints them (sums below 10^15, so exact).
+WITH c AS (SELECT sha1(concat_ws('/##/', CAST(nid AS VARCHAR), strname)) AS h FROM channel_new),
+s AS (SELECT md5(concat_ws('/##/', coalesce(CAST(nscheduleid AS VARCHAR), '#NULL#'), coalesce(strdescription, '#NULL#'),
+  coalesce(strftime(dtstart, '%Y-%m-%d %H:%M:%S.%f'), '#NULL#'), coalesce(strftime(dtend, '%Y-%m-%d %H:%M:%S.%f'), '#NULL#'))) AS h
+  FROM schedule_new),
+p AS (SELECT left((CASE WHEN nid < 0 THEN '-' ELSE '+' END) || left(lpad(CAST(abs(nid) AS VARCHAR), 9, '0'), 9), 4) AS bucket,
+  md5(concat_ws(',', CAST(nid AS VARCHAR), strname)) AS h FROM person_new),
+sums AS (
+  SELECT 'channel_sha1_sum' AS query, NULL AS bucket, count(*) AS cnt,
+    coalesce(sum(('0x' || substr(h, 1, 8))::BIGINT), 0) AS s1, coalesce(sum(('0x' || substr(h, 9, 8))::BIGINT), 0) AS s2,
+    coalesce(sum(('0x' || substr(h, 17, 8))::BIGINT), 0) AS s3, coalesce(sum(('0x' || substr(h, 25, 8))::BIGINT), 0) AS s4 FROM c
+  UNION ALL
+  SELECT 'schedule_md5_sum_nullsafe', NULL, count(*),
+    coalesce(sum(('0x' || substr(h, 1, 8))::BIGINT), 0), coalesce(sum(('0x' || substr(h, 9, 8))::BIGINT), 0),
+    coalesce(sum(('0x' || substr(h, 17, 8))::BIGINT), 0), coalesce(sum(('0x' || substr(h, 25, 8))::BIGINT), 0) FROM s
+  UNION ALL
+  SELECT 'person_md5_buckets', bucket, count(*),
+    sum(('0x' || substr(h, 1, 8))::BIGINT), sum(('0x' || substr(h, 9, 8))::BIGINT),
+    sum(('0x' || substr(h, 17, 8))::BIGINT), sum(('0x' || substr(h, 25, 8))::BIGINT) FROM p GROUP BY bucket)
+SELECT query, bucket, cnt, CAST(s1 AS VARCHAR) || CAST(s2 AS VARCHAR) || CAST(s3 AS VARCHAR) || CAST(s4 AS VARCHAR) AS sig, TRUE AS exact
+FROM sums
