@@ -82,19 +82,25 @@ def person_bucket_scoped_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def database_checksum_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole-table signatures of every entity's two copies side by side.
 
-    All ten scans and aggregates run in one Spark job (a union of one-row
-    aggregates); no table is joined.
+    Per entity both copies are scanned into one aggregate grouped by side,
+    and the two signature rows are folded into one; no table is joined.
     """
     rows = []
     for e in C.ENTITIES:
         s, t = C.pair(spark, data_dir, e)
-        sig_s = K.table_signature(s).select([F.col(c).alias(f"src_{c}") for c in ["cnt", *K.SUM_NAMES]])
-        sig_t = K.table_signature(t).select([F.col(c).alias(f"tgt_{c}") for c in ["cnt", *K.SUM_NAMES]])
-        rows.append(sig_s.crossJoin(sig_t).select(F.lit(e.name).alias("table_name"), "*"))
+        both = K.table_signature(s).withColumn("_side", F.lit("s")).unionByName(
+            K.table_signature(t).withColumn("_side", F.lit("t"))
+        )
+        fields = ["cnt", *K.SUM_NAMES]
+        folded = both.agg(
+            *[F.max(F.when(F.col("_side") == "s", F.col(f))).alias(f"src_{f}") for f in fields],
+            *[F.max(F.when(F.col("_side") == "t", F.col(f))).alias(f"tgt_{f}") for f in fields],
+        )
+        rows.append(folded.select(F.lit(e.name).alias("table_name"), "*"))
     out = rows[0]
     for r in rows[1:]:
         out = out.unionByName(r)
-    same = (F.col("src_cnt") == F.col("tgt_cnt"))
+    same = F.col("src_cnt") == F.col("tgt_cnt")
     for n in K.SUM_NAMES:
         same = same & (F.col(f"src_{n}") == F.col(f"tgt_{n}"))
     return out.withColumn("same", same)

@@ -11,10 +11,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairdiff.functions.hashing import ROW_NULL_SENTINEL, exact_fingerprint, key_hash, row_fingerprint
-from pairdiff.functions.text import text_form
+from pairdiff.functions.hashing import ROW_NULL_SENTINEL, key_hash, row_fingerprint
 from pairdiff.jobs import catalog as C
 from pairdiff.operators import diff as D
+from pairdiff.operators import fingerprints as FP
 from pairdiff.operators.text_changes import cosmetic_cells, null_empty_cells
 from pairdiff.sources.tables import table_scan
 
@@ -41,33 +41,9 @@ def person_rows_to_update(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.rows_to_update(s, t, C.PERSON.keys)
 
 
-def changed_keys_by_fingerprint(source: DataFrame, target: DataFrame, keys) -> DataFrame:
-    """Keys on both sides whose rows differ, comparing one exact row fingerprint per side.
-
-    Only the key and a 256-bit fingerprint of the injective row encoding are
-    shuffled, not the row: the cheap path for wide rows.  The fingerprint
-    sees nulls and value boundaries, so moved nulls and separators count.
-    """
-    keys = D.check_keys(keys)
-    a = D.align(source, target, keys)
-
-    def side(df: DataFrame, tag: str) -> DataFrame:
-        fp = exact_fingerprint(df, a.columns)
-        return (
-            df.where(D.keys_present(keys))
-            .select(*keys, fp.alias("_fp"))
-            .groupBy(*keys)
-            .agg(F.min("_fp").alias(f"{tag}_lo"), F.max("_fp").alias(f"{tag}_hi"))
-        )
-
-    j = side(a.source, "s").join(side(a.target, "t"), list(keys), "inner")
-    clean = (F.col("s_lo") == F.col("s_hi")) & (F.col("t_lo") == F.col("t_hi"))
-    return j.where(clean & (F.col("s_lo") != F.col("t_lo"))).select(*keys)
-
-
 def person_rows_to_update_by_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     s, t = C.pair(spark, data_dir, C.PERSON)
-    return changed_keys_by_fingerprint(s, t, C.PERSON.keys)
+    return FP.changed_keys_by_fingerprint(s, t, C.PERSON.keys)
 
 
 def person_table_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,36 +89,14 @@ def person_row_fingerprint_nullsafe(spark: SparkSession, data_dir: str) -> DataF
     return df.select("nid", fp.alias("fingerprint"))
 
 
-def row_inspect(df: DataFrame, predicate, plain_cols, sentinel_cols, sep: str = "-") -> DataFrame:
-    """Chosen rows beside the strings their hashes are built from, with and without the null sentinel."""
-    types = {f.name: f.dataType for f in df.schema.fields}
-    plain = F.concat_ws(sep, *[text_form(F.col(c), types[c]) for c in plain_cols])
-    sentinel = F.concat_ws(
-        sep, *[F.coalesce(text_form(F.col(c), types[c]), F.lit(ROW_NULL_SENTINEL)) for c in sentinel_cols]
-    )
-    return df.where(predicate).select(*df.columns, plain.alias("plain"), sentinel.alias("sentinel"))
-
-
 def person_row_inspect(spark: SparkSession, data_dir: str, nid: int = 100017) -> DataFrame:
     df = C.target(spark, data_dir, C.PERSON)
-    return row_inspect(df, F.col("nid") == F.lit(nid), ["nid", "dtdeath", "strname"], ["nid", "dtdeath"])
-
-
-def fingerprint_pairs(source: DataFrame, target: DataFrame, keys, cols) -> DataFrame:
-    """Source and target fingerprints side by side, one row per pair of distinct rows sharing a key."""
-    keys = D.check_keys(keys)
-    a = D.align(source, target, keys)
-
-    def side(df: DataFrame, name: str) -> DataFrame:
-        d = df.distinct()
-        return d.select(*keys, row_fingerprint(d, cols, "sha1", "-").alias(name))
-
-    return side(a.source, "src_fingerprint").join(side(a.target, "tgt_fingerprint"), list(keys), "inner")
+    return FP.row_inspect(df, F.col("nid") == F.lit(nid), ["nid", "dtdeath", "strname"], ["nid", "dtdeath"])
 
 
 def person_fingerprint_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     s, t = C.pair(spark, data_dir, C.PERSON)
-    return fingerprint_pairs(s, t, C.PERSON.keys, PERSON_COLUMNS)
+    return FP.fingerprint_pairs(s, t, C.PERSON.keys, PERSON_COLUMNS)
 
 
 def person_unchanged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,21 +109,9 @@ def person_new_or_changed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.new_or_changed_rows(s, t)
 
 
-def fingerprint_blind_updates(source: DataFrame, target: DataFrame, keys, cols) -> DataFrame:
-    """Updated keys whose two rows get equal null-skipping, hyphen-joined fingerprints."""
-    keys = D.check_keys(keys)
-    ch = D.compare(source, target, keys).where(F.col("op") == D.UPDATE)
-    types = {f.name: f.dataType for f in source.schema.fields}
-
-    def fp(side: str):
-        return F.sha1(F.concat_ws("-", *[text_form(F.col(side)[c], types[c]) for c in cols]))
-
-    return ch.where(fp("src") == fp("tgt")).select(*keys)
-
-
 def person_fingerprint_blind_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     s, t = C.pair(spark, data_dir, C.PERSON)
-    return fingerprint_blind_updates(s, t, C.PERSON.keys, PERSON_COLUMNS)
+    return FP.fingerprint_blind_updates(s, t, C.PERSON.keys, PERSON_COLUMNS)
 
 
 def person_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:

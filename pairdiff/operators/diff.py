@@ -234,10 +234,29 @@ def rows_to_delete(source: DataFrame, target: DataFrame, keys: Sequence[str]) ->
     return tkeys.join(skeys, list(keys), "left_anti")
 
 
-def rows_to_update(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keys on both sides whose rows differ, with ``src_`` and ``tgt_`` images side by side."""
+def rows_to_update(source: DataFrame, target: DataFrame, keys: Sequence[str], compare: str = "exact") -> DataFrame:
+    """Keys on both sides whose rows differ, with ``src_`` and ``tgt_`` images side by side.
+
+    ``compare='exact'`` compares every column; ``compare='fingerprint'``
+    first finds the changed keys from one exact row digest per side (only
+    keys and digests are shuffled) and then fetches the images of those
+    keys alone, which is cheaper when rows are wide and few keys change.
+    """
     keys = check_keys(keys)
     a = align(source, target, keys)
+    if compare == "fingerprint":
+        from pairdiff.operators.fingerprints import changed_keys_by_fingerprint
+
+        changed = changed_keys_by_fingerprint(a.source, a.target, keys)
+        a = Aligned(
+            a.source.join(changed, list(keys), "left_semi"),
+            a.target.join(changed, list(keys), "left_semi"),
+            a.columns,
+            a.keys,
+            a.target_only,
+        )
+    elif compare != "exact":
+        raise ValueError("compare must be 'exact' or 'fingerprint'")
     ch = compare_aligned(a).where(F.col("op") == UPDATE)
     vals = a.values
     return ch.select(
@@ -346,6 +365,23 @@ def apply_changes(source: DataFrame, target: DataFrame, keys: Sequence[str]) ->
     return clean.select(*names).unionByName(kept).unionByName(null_keyed)
 
 
+def apply_change_set(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Apply a stored change set (from ``compare(..., include_conflicts=True)``) to ``target``.
+
+    Inserted, updated and identical keys take the change set's source row;
+    conflicting keys keep their distinct target rows; deleted keys and
+    target rows with a null key part are dropped.  Source rows with a null
+    key part are not in a change set, so they are not added here.
+    """
+    keys = check_keys(keys)
+    src_fields = changes.schema["src"].dataType.fieldNames()
+    names = cols(src_fields)
+    clean = changes.where(F.col("op").isin(INSERT, UPDATE, IDENTICAL)).select("src.*")
+    conflicted = changes.where(F.col("op") == CONFLICT).select(*cols(keys))
+    kept = target.select(*names).distinct().join(conflicted, list(keys), "left_semi").select(*names)
+    return clean.select(*names).unionByName(kept)
+
+
 def upsert(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge source rows into the target without deleting anything.
 
