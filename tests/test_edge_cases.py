@@ -130,7 +130,7 @@ def test_xor_of_one_row_is_its_md5(spark):
 
 
 def test_fingerprint_pairs_only_pair_shared_keys(spark):
-    from pairdiff.jobs.keyed import fingerprint_pairs
+    from pairdiff.operators.fingerprints import fingerprint_pairs
 
     s = frame(spark, [(1, "a", "b"), (2, "a", "b"), (3, "a", "b")])
     t = frame(spark, [(2, "a", "b"), (3, "a", "c"), (4, "a", "b")])
