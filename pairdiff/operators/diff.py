@@ -213,16 +213,33 @@ def conflict_keys(source: DataFrame, target: DataFrame, keys: Sequence[str]) ->
     return compare(source, target, keys, include_conflicts=True).where(F.col("op") == CONFLICT).select(*cols(keys))
 
 
+def _rows_of_keys(a: Aligned, ops: Sequence[str], on_target: bool) -> DataFrame:
+    """Distinct source rows of keys whose op is in ``ops`` and whose target presence is ``on_target``.
+
+    Clean keys take their single row straight from the comparison (one
+    shuffle per side, copies collapsed before it).  Keys with several
+    different source rows are fetched again from the source with a semi
+    join on just those keys, so only their rows move a second time.
+    """
+    keys = a.keys
+    ch = compare_aligned(a, include_conflicts=True)
+    present = F.col("tgt").isNotNull() if on_target else F.col("tgt").isNull()
+    clean = ch.where(F.col("op").isin(*ops) & present).select("src.*").select(*cols(a.columns))
+    torn = ch.where((F.col("op") == CONFLICT) & F.col("src").isNotNull() & present).select(*cols(keys))
+    many = a.source.join(torn, list(keys), "left_semi").distinct().select(*cols(a.columns))
+    return clean.unionByName(many)
+
+
 def rows_to_insert(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Distinct source rows whose key does not occur in the target (anti join).
 
-    Repeats are removed before the shuffle (partial aggregation), and only
-    the target's distinct keys are shuffled.
+    A key with two different source rows contributes both.  Source rows with
+    a null key part match nothing in the target, so they are inserts too.
     """
     keys = check_keys(keys)
     a = align(source, target, keys)
-    tkeys = a.target.select(*cols(keys)).where(keys_present(keys)).distinct()
-    return a.source.distinct().join(tkeys, list(keys), "left_anti").select(*cols(a.columns))
+    null_keyed = a.source.where(~keys_present(keys)).distinct()
+    return _rows_of_keys(a, [INSERT], on_target=False).unionByName(null_keyed)
 
 
 def rows_to_delete(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -289,8 +306,7 @@ def matched_rows(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> D
     """Distinct source rows whose key occurs in the target (semi join)."""
     keys = check_keys(keys)
     a = align(source, target, keys)
-    tkeys = a.target.select(*cols(keys)).where(keys_present(keys)).distinct()
-    return a.source.distinct().join(tkeys, list(keys), "left_semi")
+    return _rows_of_keys(a, [UPDATE, IDENTICAL], on_target=True)
 
 
 def unchanged_rows(source: DataFrame, target: DataFrame) -> DataFrame:
