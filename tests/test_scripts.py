@@ -135,3 +135,35 @@ def test_missing_target_column_stops_the_sync(spark, sf001):
     broken = [P.TablePair(p.name, p.source, p.target.drop("strname") if p.name == "person" else p.target, p.keys) for p in pairs]
     with pytest.raises(Exception, match="strname"):
         P.sync_script(spark, broken, "db", new_run_dir(spark, "broken"))
+
+
+def statement_units(rows):
+    """(table, section, text) per DELETE/UPDATE statement and per INSERT tuple."""
+    out = []
+    for _, section, table, statement in rows:
+        if section == "insert":
+            out += [(table, "insert", line.rstrip(",;")) for line in statement.split("\n")[1:]]
+        elif section != "frame":
+            out.append((table, section, statement))
+    return sorted(out)
+
+
+@pytest.mark.parametrize(
+    "job, sql",
+    [(scripts.sync_database_script, "database_sync_statements"), (scripts.rollback_script, "database_rollback_statements")],
+    ids=["sync", "rollback"],
+)
+def test_whole_script_text_matches_reference(spark, sf001, job, sql):
+    got = statement_units(by_seq(job(spark, sf001)))
+    want = sorted(duck(sf001).execute(reference_sql.load(sql)).fetchall())
+    assert got == want
+
+
+def test_bulk_insert_query_tuples_are_the_insert_rows(spark, sf001):
+    got = sorted(
+        line.rstrip(",;")
+        for r in scripts.person_bulk_insert_statements(spark, sf001).collect()
+        for line in r["statement"].split("\n")[1:]
+    )
+    want = sorted(t for s, t in duck(sf001).execute(reference_sql.load("person_sync_statements")).fetchall() if s == "insert")
+    assert got == want

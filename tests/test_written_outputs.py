@@ -94,3 +94,21 @@ def test_upsert_is_written_and_idempotent(spark, sf001):
     first = rows_of(database.person_upsert_written(spark, sf001))
     again = rows_of(database.person_upsert_written(spark, sf001))
     assert first == again == rows_of(keyed.person_upsert(spark, sf001))
+
+
+def test_schema_compare_statuses(spark):
+    from pairdiff.plans.database import schema_compare
+    from pairdiff.plans.script import TablePair
+
+    s = spark.createDataFrame([(1, "x", 2)], "k long, A string, n int")
+    t = spark.createDataFrame([(1, "x", 2)], "k long, a string, m int")
+    t2 = spark.createDataFrame([(1, "x")], "k string, a string")
+    rows = {
+        (r["table_name"], r["column_name"]): (r["src_type"], r["tgt_type"], r["status"], r["ok"])
+        for r in schema_compare(spark, [TablePair("one", s, t, ("k",)), TablePair("two", s.drop("n"), t2, ("k",))]).collect()
+    }
+    assert rows[("one", "k")] == ("bigint", "bigint", "same", True)
+    assert rows[("one", "a")] == ("string", "string", "same", True)
+    assert rows[("one", "n")] == ("int", None, "missing_in_target", False)
+    assert rows[("one", "m")] == (None, "int", "target_only", True)
+    assert rows[("two", "k")] == ("bigint", "string", "type_differs", False)
