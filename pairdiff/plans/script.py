@@ -79,8 +79,16 @@ def input_fingerprint(spark: SparkSession, *frames: DataFrame) -> str:
     """A digest of the files behind ``frames``: paths, sizes and modification times.
 
     Statuses are read with one listing per folder, not one call per file.
+    Inputs that are not backed by files are fingerprinted by their content
+    signature instead (one scan).
     """
     files = sorted({f for df in frames for f in df.inputFiles()})
+    if any(not df.inputFiles() for df in frames):
+        # Not file-backed (JDBC, in-memory): fall back to the content signature.
+        from pairdiff.operators.checksums import table_signature
+
+        sigs = [tuple(table_signature(df).first()) for df in frames]
+        return hashlib.sha256(repr((sigs, files, SCRIPT_FORMAT)).encode()).hexdigest()
     by_dir: dict[str, list[str]] = {}
     for f in files:
         by_dir.setdefault(f.rsplit("/", 1)[0], []).append(f)

@@ -20,6 +20,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from pairdiff.functions.names import col
+
 
 class SchemaMismatchError(ValueError):
     """A table or column the comparison needs is missing or has another type."""
@@ -86,7 +88,7 @@ def resolve_columns(df: DataFrame, columns: Sequence[str], table: str = "table")
 def select_columns(df: DataFrame, columns: Sequence[str], table: str = "table") -> DataFrame:
     """Select ``columns`` in list order under the requested names."""
     actual = resolve_columns(df, columns, table)
-    return df.select(*[df[a].alias(c) for a, c in zip(actual, columns)])
+    return df.select(*[col(a).alias(c) for a, c in zip(actual, columns)])
 
 
 def table_scan(
@@ -123,4 +125,14 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType, table: s
                 f"{table}: column {field.name} is {found.dataType.simpleString()}, "
                 f"declared {field.dataType.simpleString()}"
             )
-    return df.select(*[df[actual[f.name.lower()].name].alias(f.name) for f in schema.fields])
+    return df.select(*[col(actual[f.name.lower()].name).alias(f.name) for f in schema.fields])
+
+
+def save_bucketed(df: DataFrame, table: str, keys: Sequence[str], buckets: int, fmt: str = "parquet") -> None:
+    """Save ``df`` as catalog table ``table``, bucketed and sorted on ``keys``.
+
+    When both copies of a table are saved this way with the same bucket
+    count, grouping and joining on the key need no shuffle at all: each
+    bucket of one side meets the same bucket of the other in one task.
+    """
+    df.write.format(fmt).bucketBy(buckets, *keys).sortBy(*keys).saveAsTable(table)

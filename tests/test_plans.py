@@ -53,3 +53,22 @@ def test_checksum_scan_reads_only_its_columns(spark, sf001):
 def test_incremental_filter_reaches_the_scan(spark, sf001):
     plan = executed_plan(keyed.schedule_incremental_changes(spark, sf001))
     assert "GreaterThan(dtmodified" in plan
+
+
+def test_diff_of_bucketed_copies_needs_no_shuffle(spark, sf001):
+    from pairdiff.jobs import catalog as C
+    from pairdiff.operators import diff as D
+    from pairdiff.sources.tables import save_bucketed
+
+    s, t = C.pair(spark, sf001, C.PERSON)
+    save_bucketed(s, "person_new_bucketed", ["nid"], 8)
+    save_bucketed(t, "person_live_bucketed", ["nid"], 8)
+    plan = executed_plan(D.table_diff(spark.table("person_new_bucketed"), spark.table("person_live_bucketed"), ["nid"]))
+    assert "Exchange" not in plan
+    got = D.table_diff(spark.table("person_new_bucketed"), spark.table("person_live_bucketed"), ["nid"])
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, keyed.person_table_diff(spark, sf001).collect()))
+
+
+def test_copies_collapse_before_the_shuffle(spark, sf001):
+    plan = executed_plan(keyed.person_table_diff(spark, sf001))
+    assert plan.count("partial_min") == 2
