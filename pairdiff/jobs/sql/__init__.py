@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what some jobs return.
 
 Each ``<name>.sql`` file computes the same result as the job of that name
 over the same tables registered as views under their table names.  Tests

@@ -1,4 +1,4 @@
-"""Shared helpers: normalising rows and running reference SQL in DuckDB."""
+"""Shared helpers: normalising rows and running expected-result SQL in DuckDB."""
 
 import datetime as dt
 import decimal

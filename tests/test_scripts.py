@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pairdiff.jobs import catalog as C
 from pairdiff.jobs import scripts
-from pairdiff.jobs import sql as reference_sql
+from pairdiff.jobs import sql as expected_sql
 from pairdiff.jobs.database import database_diff
 from pairdiff.plans import script as P
 from pairdiff.sources.staging import fresh_name, new_run_dir
@@ -50,7 +50,7 @@ def test_statement_counts_match_database_diff(spark, sf001):
         assert rows == r["inserted"] and -(-rows // 200) <= stmts <= rows
 
 
-def test_person_statements_match_reference_text(spark, sf001):
+def test_person_statements_match_expected_text(spark, sf001):
     got = scripts.person_sync_table_script(spark, sf001).collect()
     mine = sorted(
         [("delete", r["statement"]) for r in got if r["section"] == "delete"]
@@ -62,7 +62,7 @@ def test_person_statements_match_reference_text(spark, sf001):
             for line in r["statement"].split("\n")[1:]
         ]
     )
-    want = sorted(duck(sf001).execute(reference_sql.load("person_sync_statements")).fetchall())
+    want = sorted(duck(sf001).execute(expected_sql.load("person_sync_statements")).fetchall())
     assert mine == want
     inserts = [r for r in got if r["section"] == "insert"]
     assert all(1 <= r["rows"] <= 200 for r in inserts)
@@ -153,9 +153,9 @@ def statement_units(rows):
     [(scripts.sync_database_script, "database_sync_statements"), (scripts.rollback_script, "database_rollback_statements")],
     ids=["sync", "rollback"],
 )
-def test_whole_script_text_matches_reference(spark, sf001, job, sql):
+def test_whole_script_text_matches_expected(spark, sf001, job, sql):
     got = statement_units(by_seq(job(spark, sf001)))
-    want = sorted(duck(sf001).execute(reference_sql.load(sql)).fetchall())
+    want = sorted(duck(sf001).execute(expected_sql.load(sql)).fetchall())
     assert got == want
 
 
@@ -165,5 +165,5 @@ def test_bulk_insert_query_tuples_are_the_insert_rows(spark, sf001):
         for r in scripts.person_bulk_insert_statements(spark, sf001).collect()
         for line in r["statement"].split("\n")[1:]
     )
-    want = sorted(t for s, t in duck(sf001).execute(reference_sql.load("person_sync_statements")).fetchall() if s == "insert")
+    want = sorted(t for s, t in duck(sf001).execute(expected_sql.load("person_sync_statements")).fetchall() if s == "insert")
     assert got == want
