@@ -215,3 +215,19 @@ def incremental_changes(source: DataFrame, target: DataFrame, keys, time_col: st
 def schedule_incremental_changes(spark: SparkSession, data_dir: str, since: datetime = C.LAST_SYNC_TIME) -> DataFrame:
     s, t = C.pair(spark, data_dir, C.SCHEDULE)
     return incremental_changes(s, t, C.SCHEDULE.keys, "dtmodified", since)
+
+
+def person_change_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per range of a million person ids: inserted, deleted, updated and identical keys.
+
+    Shows where drift between the copies concentrates, to choose ranges for
+    a partial sync or a closer look.  Ranges are labelled as in the bucket
+    checksums (sign, id padded to twelve digits, first seven characters).
+    """
+    from pairdiff.operators.checksums import bucket_label
+
+    s, t = C.pair(spark, data_dir, C.PERSON)
+    ch = D.compare(s, t, C.PERSON.keys)
+    return D.diff_counts(ch, [bucket_label(F.col("nid"), 12, 7).alias("bucket")]).select(
+        "bucket", "inserted", "deleted", "updated", "identical"
+    )

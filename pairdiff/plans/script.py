@@ -312,3 +312,25 @@ def statement_counts(pairs: Sequence[TablePair], batch_size: int = DEFAULT_BATCH
         F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"),
         F.coalesce(F.col("statements"), F.lit(0)).cast("long").alias("statements"),
     )
+
+
+def script_size(pairs: Sequence[TablePair], target_database: str, batch_size: int = DEFAULT_BATCH) -> DataFrame:
+    """Statements and bytes of the sync script per table and section, frame included.
+
+    ``bytes`` counts the UTF-8 bytes of the script text, one newline per
+    statement, so the total equals the size of the written script.
+    """
+    spark = pairs[0].source.sparkSession
+    frames = []
+    for p in pairs:
+        a = D.align(p.source, p.target, p.keys)
+        st = table_statements(D.compare_aligned(a), p.name, a.keys, a.types, p.unique, batch_size)
+        frames.append(st.select(F.lit(p.name).alias("table_name"), "section", "statement"))
+    frame_rows = [(None, "frame", s) for s in frame_head(target_database) + FRAME_TAIL]
+    out = spark.createDataFrame(frame_rows, "table_name string, section string, statement string")
+    for f in frames:
+        out = out.unionByName(f)
+    return out.groupBy("table_name", "section").agg(
+        F.count(F.lit(1)).alias("statements"),
+        F.sum(F.octet_length("statement") + 1).cast("bigint").alias("bytes"),
+    )

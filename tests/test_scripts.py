@@ -167,3 +167,17 @@ def test_bulk_insert_query_tuples_are_the_insert_rows(spark, sf001):
     )
     want = sorted(t for s, t in duck(sf001).execute(expected_sql.load("person_sync_statements")).fetchall() if s == "insert")
     assert got == want
+
+
+def test_script_size_equals_the_written_text(spark, sf001):
+    out = new_run_dir(spark, "size")
+    scripts.sync_database_script(spark, sf001, out)
+    (done,) = [n for n in os.listdir(out) if n.startswith("script-") and n.endswith(".done.json")]
+    folder = os.path.join(out, done[: -len(".done.json")])
+    (attempt,) = os.listdir(folder)
+    written = sum(
+        os.path.getsize(os.path.join(folder, attempt, p)) for p in os.listdir(os.path.join(folder, attempt)) if p.startswith("part-")
+    )
+    sizes = scripts.sync_script_size(spark, sf001).collect()
+    assert sum(r["bytes"] for r in sizes) == written
+    assert {r["section"] for r in sizes} <= {"frame", "delete", "update", "insert"}
