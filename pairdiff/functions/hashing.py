@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from pairdiff.functions.text import exact_encoding, joined_text, null_bitmap
 
+
 # Hash algorithms accepted by the fingerprint helpers.
 ALGORITHMS = ("md5", "sha1", "sha256")
 

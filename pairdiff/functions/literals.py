@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from pairdiff.functions.names import col
 from pairdiff.functions.text import DATE_FORMAT, TIMESTAMP_FORMAT, UnsupportedTypeError
 
+
 # MySQL string escapes, in the order they must be applied: the backslash
 # first, then NUL, newline, carriage return, single quote, double quote and
 # Ctrl-Z, each written as a backslash followed by the second character.

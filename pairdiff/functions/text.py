@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from pairdiff.functions.names import col
 
+
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 DATE_FORMAT = "yyyy-MM-dd"
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pairdiff.sources.tables import read_table
 
+
 SOURCE_SUFFIX = "_new"
 TARGET_SUFFIX = "_live"
 SOURCE_DATABASE = "exportpdb_new"

@@ -9,6 +9,7 @@ from pairdiff.functions.hashing import row_fingerprint, slice_sums
 from pairdiff.jobs import catalog as C
 from pairdiff.operators import checksums as K
 
+
 SCHEDULE_SUM_COLUMNS = ("nscheduleid", "strdescription", "dtstart", "dtend")
 # Rows per chunk of the chunked XOR comparison of schedule.
 SCHEDULE_CHUNK = 100_000

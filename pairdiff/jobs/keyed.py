@@ -18,6 +18,7 @@ from pairdiff.operators import fingerprints as FP
 from pairdiff.operators.text_changes import cosmetic_cells, null_empty_cells
 from pairdiff.sources.tables import table_scan
 
+
 PERSON_COLUMNS = ("nid", "strname", "dtbirth", "dtdeath", "bmale", "strdescription")
 
 

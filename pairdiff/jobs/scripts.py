@@ -107,7 +107,6 @@ def script_statement_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.statement_counts(guide_pairs(spark, data_dir))
 
 
-
 def sync_script_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statements and bytes of the database sync script per table and section, to plan its replay."""
     return P.script_size(guide_pairs(spark, data_dir), C.TARGET_DATABASE)

@@ -32,6 +32,7 @@ from pairdiff.functions.names import col, cols
 from pairdiff.functions.text import text_form
 from pairdiff.sources.tables import SchemaMismatchError
 
+
 INSERT, DELETE, UPDATE, IDENTICAL, CONFLICT = "insert", "delete", "update", "identical", "conflict"
 CHANGE_OPS = (INSERT, DELETE, UPDATE)
 

@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pairdiff.functions.hashing import slice_sums
+from pairdiff.functions.hashing import exact_fingerprint, slice_sums
+from pairdiff.functions.names import col, cols
 from pairdiff.operators import checksums as K
 from pairdiff.operators import diff as D
 from pairdiff.sources.staging import fresh_name, latest_marker, publish, read_marker, write_marker
 from pairdiff.streaming.state import latest_state, run_to_end
-from pairdiff.functions.names import col, cols
 
 
 def key_state(stream: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, T.StructType]:
@@ -116,10 +116,21 @@ def stream_checksum(
     return out.withColumn("sig", F.concat(*[F.col(n).cast("string") for n in K.SUM_NAMES]))
 
 
+def _with_row_digest(stream: DataFrame) -> DataFrame:
+    """Add ``_fp``, the SHA-256 of the injective row encoding: the state key for exact dedup.
+
+    Keeping the digest instead of the row keeps the state store at 64 bytes
+    per distinct row however wide the rows are.
+    """
+    return stream.withColumn("_fp", exact_fingerprint(stream, stream.columns))
+
+
 def stream_distinct_rows(spark: SparkSession, stream: DataFrame, out_dir: str) -> DataFrame:
     """Every distinct streamed row exactly once, written by an exactly-once file sink."""
     q = (
-        stream.dropDuplicates()
+        _with_row_digest(stream)
+        .dropDuplicates(["_fp"])
+        .drop("_fp")
         .writeStream.outputMode("append")
         .format("parquet")
         .option("path", f"{out_dir}/rows")
@@ -133,20 +144,23 @@ def stream_distinct_rows(spark: SparkSession, stream: DataFrame, out_dir: str) -
 
 def stream_rows_per_hour(spark: SparkSession, stream: DataFrame, time_col: str, out_dir: str) -> DataFrame:
     """Distinct rows per hour of ``time_col``; late rows count in their own hour, none are dropped."""
-    hour = F.date_trunc("hour", col(time_col)).cast("timestamp_ntz")
-    agg = stream.dropDuplicates().groupBy(hour.alias("hour_start")).agg(F.count(F.lit(1)).alias("rows"))
+    hour = F.date_trunc("hour", F.col(time_col)).cast("timestamp_ntz")
+    distinct = _with_row_digest(stream).select(hour.alias("hour_start"), "_fp").dropDuplicates(["hour_start", "_fp"])
+    agg = distinct.groupBy("hour_start").agg(F.count(F.lit(1)).alias("rows"))
     schema = T.StructType([T.StructField("hour_start", T.TimestampNTZType()), T.StructField("rows", T.LongType())])
     run_to_end(agg, f"{out_dir}/updates", f"{out_dir}/checkpoint", "update")
     return latest_state(spark, f"{out_dir}/updates", ["hour_start"], schema)
 
 
 def stream_key_violations(spark: SparkSession, stream: DataFrame, keys: Sequence[str], out_dir: str) -> DataFrame:
-    """Keys that repeat or have a null part, from a running count per distinct row."""
-    names = stream.columns
-    agg = stream.groupBy(*cols(names)).agg(F.count(F.lit(1)).alias("_n"))
-    schema = T.StructType(list(stream.schema.fields) + [T.StructField("_n", T.LongType(), False)])
+    """Keys that repeat or have a null part, from a running count per (key, row digest)."""
+    fields = {f.name: f for f in stream.schema.fields}
+    agg = _with_row_digest(stream).groupBy(*cols(keys), "_fp").agg(F.count(F.lit(1)).alias("_n"))
+    schema = T.StructType(
+        [fields[k] for k in keys] + [T.StructField("_fp", T.StringType()), T.StructField("_n", T.LongType(), False)]
+    )
     run_to_end(agg, f"{out_dir}/updates", f"{out_dir}/checkpoint", "update")
-    per_row = latest_state(spark, f"{out_dir}/updates", names, schema)
+    per_row = latest_state(spark, f"{out_dir}/updates", [*keys, "_fp"], schema)
     g = per_row.groupBy(*cols(keys)).agg(F.sum("_n").cast("bigint").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows"))
     any_null = F.lit(False)
     for k in keys:
