@@ -23,6 +23,7 @@ from pairdiff.functions.hashing import exact_fingerprint, hex_digest, slice_sums
 from pairdiff.functions.names import col, cols
 from pairdiff.functions.text import joined_text, null_bitmap
 from pairdiff.operators import diff as D
+from pairdiff.sources.staging import new_run_dir
 
 
 SUM_NAMES = ("s1", "s2", "s3", "s4")
@@ -170,37 +171,88 @@ def restrict_to_ranges(df: DataFrame, key: str, ranges: DataFrame, prefix_len: i
     return tagged.join(ranges.withColumnRenamed("bucket", "_bucket"), "_bucket", "left_semi").drop("_bucket")
 
 
+def row_digests(sides: dict[str, DataFrame], key: str, cols: Sequence[str], path: str) -> dict[str, DataFrame]:
+    """Write ``(key, _h)`` per side - the key and the SHA-256 (32 bytes) of each row's injective encoding.
+
+    All sides are written by one job into one table partitioned by side;
+    the returned frames read back one partition each.  One scan of the wide
+    tables produces these narrow digests; everything after reads them.
+    """
+    frames = [
+        df.select(
+            F.lit(side).alias("_side"),
+            col(key).alias(key),
+            F.unhex(exact_fingerprint(df, cols, "sha256")).alias("_h"),
+        )
+        for side, df in sides.items()
+    ]
+    narrow = reduce(lambda a, b: a.unionByName(b), frames)
+    narrow.write.partitionBy("_side").parquet(path)
+    staged = narrow.sparkSession.read.schema(narrow.schema).parquet(path)
+    return {side: staged.where(F.col("_side") == side).drop("_side") for side in sides}
+
+
+def _digest_ranges(
+    s: DataFrame, t: DataFrame, key: str, prefix_len: int, pad: int, within: DataFrame | None, parent_len: int | None
+) -> DataFrame:
+    if within is not None:
+        s = restrict_to_ranges(s, key, within, parent_len, pad)
+        t = restrict_to_ranges(t, key, within, parent_len, pad)
+    h = F.hex(F.col("_h"))
+    sig_s = checksum_buckets(s, key, (), pad=pad, prefix_len=prefix_len, hash_col=h)
+    sig_t = checksum_buckets(t, key, (), pad=pad, prefix_len=prefix_len, hash_col=h)
+    return compare_signatures(sig_s, sig_t, ["bucket"], ["cnt", *SUM_NAMES]).select("bucket")
+
+
 def drilldown(
     source: DataFrame,
     target: DataFrame,
     key: str,
     levels: Sequence[int] = (7, 10),
     pad: int = 12,
+    work: str | None = None,
 ) -> DataFrame:
     """Keys whose multiset of whole rows (repeats counted) differs between the sides.
 
-    Mismatching key ranges are refined level by level (each level's prefix
-    length narrows the ranges); only rows in ranges that still differ reach
-    the final, exact per-row comparison.  Result: ``key``, ``src_rows``,
-    ``tgt_rows`` (rows carrying the key on each side, 0 when absent).
+    Each side is scanned once into a narrow table of key and row digest
+    (SHA-256 of the injective row encoding), written under ``work``
+    (default: a fresh folder in the session's work folder).  Mismatching
+    key ranges are refined level by level on those digests, each level's
+    prefix length narrowing the ranges; in the ranges that still differ,
+    the copies of each distinct digest are counted per key and side.  A key
+    is listed when any of its distinct rows has different copy counts on the
+    two sides - a change goes unseen only if two different rows share a
+    SHA-256.  Only narrow rows of mismatching ranges are shuffled, and
+    repeated rows of a hot key fold into one count before the shuffle.
+
+    Result: ``key``, ``src_rows``, ``tgt_rows`` (rows carrying the key on
+    each side, 0 when absent or when the key is null).
     """
     a = D.align(source, target, [key])
     s, t, cols = a.source, a.target, list(a.columns)
+    work = work or new_run_dir(s.sparkSession, "drilldown")
+    digests = row_digests({"source": s, "target": t}, key, cols, f"{work}/digests")
+    sd, td = digests["source"], digests["target"]
     ranges, parent = None, None
     for level in levels:
-        ranges = mismatching_ranges(s, t, key, cols, level, pad, ranges, parent)
+        ranges = _digest_ranges(sd, td, key, level, pad, ranges, parent)
         parent = level
     if ranges is not None:
-        s = restrict_to_ranges(s, key, ranges, parent, pad)
-        t = restrict_to_ranges(t, key, ranges, parent, pad)
-    changed = D.keyless_diff(s, t).select(key).distinct()
-    sc = s.groupBy(key).agg(F.count(F.lit(1)).alias("src_rows"))
-    tc = t.groupBy(key).agg(F.count(F.lit(1)).alias("tgt_rows"))
-    out = changed.join(sc, key, "left").join(tc, key, "left")
-    return out.select(
+        sd, td = (restrict_to_ranges(x, key, ranges, parent, pad) for x in (sd, td))
+    both = sd.select(key, "_h", F.lit(1).alias("_s"), F.lit(0).alias("_t")).unionByName(
+        td.select(key, "_h", F.lit(0).alias("_s"), F.lit(1).alias("_t"))
+    )
+    per_row = both.groupBy(key, "_h").agg(F.sum("_s").alias("_s"), F.sum("_t").alias("_t"))
+    per_key = per_row.groupBy(key).agg(
+        F.sum("_s").alias("src_rows"),
+        F.sum("_t").alias("tgt_rows"),
+        F.bool_or(F.col("_s") != F.col("_t")).alias("_differs"),
+    )
+    counted = col(key).isNotNull()
+    return per_key.where(F.col("_differs")).select(
         key,
-        F.coalesce(F.col("src_rows"), F.lit(0)).alias("src_rows"),
-        F.coalesce(F.col("tgt_rows"), F.lit(0)).alias("tgt_rows"),
+        F.when(counted, F.col("src_rows")).otherwise(F.lit(0)).cast("bigint").alias("src_rows"),
+        F.when(counted, F.col("tgt_rows")).otherwise(F.lit(0)).cast("bigint").alias("tgt_rows"),
     )
 
 

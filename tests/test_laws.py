@@ -105,3 +105,39 @@ def test_checksums_ignore_order_and_partitioning(spark, rows):
     assert K.checksum_sum(df, cols).first() == K.checksum_sum(shuffled, cols).first()
     assert K.checksum_xor(df, cols, ["a", "b"]).first() == K.checksum_xor(shuffled, cols, ["a", "b"]).first()
     assert K.table_signature(df).first() == K.table_signature(shuffled).first()
+
+
+def _brute_drilldown(src, tgt):
+    """Keys whose multiset of rows differs, with per-side row counts (0 for the null key)."""
+    cs, ct = Counter(src), Counter(tgt)
+    keys = {r[0] for r in set(cs) | set(ct) if cs[r] != ct[r]}
+
+    def n(rows, k):
+        return 0 if k is None else sum(1 for r in rows if r[0] == k)
+
+    return {(k, n(src, k), n(tgt, k)) for k in keys}
+
+
+@SETTINGS
+@given(
+    st.lists(st.tuples(st.one_of(st.none(), st.integers(-3, 2_000_000)), st.sampled_from([None, "", "a"]), st.integers(0, 1)), max_size=14),
+    st.lists(st.tuples(st.one_of(st.none(), st.integers(-3, 2_000_000)), st.sampled_from([None, "", "a"]), st.integers(0, 1)), max_size=14),
+)
+def test_drilldown_matches_brute_force(spark, src, tgt):
+    s = spark.createDataFrame(src, "k bigint, a string, b int")
+    t = spark.createDataFrame(tgt, "k bigint, a string, b int")
+    got = {tuple(r) for r in K.drilldown(s, t, "k", levels=(7, 10)).collect()}
+    assert got == _brute_drilldown(src, tgt)
+
+
+def test_drilldown_hot_key_with_many_rows(spark):
+    # One key carries most rows: many distinct rows and repeats, one copy count changed.
+    hot = [(7, f"v{i % 50}", i % 3) for i in range(600)]
+    other = [(k, "x", 1) for k in range(100, 140)]
+    src = hot + other
+    tgt = hot[:-1] + other[:-1] + [(None, "n", 0)]
+    s = spark.createDataFrame(src, "k bigint, a string, b int")
+    t = spark.createDataFrame(tgt, "k bigint, a string, b int")
+    got = {tuple(r) for r in K.drilldown(s, t, "k").collect()}
+    assert got == _brute_drilldown(src, tgt)
+    assert got == {(7, 600, 599), (139, 1, 0), (None, 0, 0)}
