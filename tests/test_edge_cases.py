@@ -204,3 +204,14 @@ def test_literals_escape_mysql_specials(spark):
     # Made-up text with every character MySQL needs escaped.
     s = spark.createDataFrame([("a\\b\x00c\nd\re'f\"g\x1ah\tî",)], "v string")
     assert literal_columns(s).first()["v"] == "'a\\\\b\\0c\\nd\\re\\'f\\\"g\\Zh\tî'"
+
+
+def test_snapshot_load_of_an_empty_table(spark):
+    from pairdiff.plans.database import snapshot_load
+    from pairdiff.sources.staging import new_run_dir
+
+    empty = spark.createDataFrame([], "k bigint, a string")
+    some = spark.createDataFrame([(1, "x"), (1, "x"), (None, "y")], "k bigint, a string")
+    out = snapshot_load(spark, {"empty": (empty, ["k"]), "some": (some, ["k"])}, new_run_dir(spark, "load"))
+    got = {tuple(r) for r in out.collect()}
+    assert got == {("empty", 0, 0, 0, 0), ("some", 3, 1, 1, 1)}
