@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,7 +20,7 @@ from pairdiff.functions.names import col, cols
 from pairdiff.operators import checksums as K
 from pairdiff.operators import diff as D
 from pairdiff.sources.staging import fresh_name, latest_marker, publish, read_marker, write_marker
-from pairdiff.streaming.state import latest_state, run_to_end
+from pairdiff.streaming.state import committed_paths, latest_state, run_to_end
 
 
 def key_state(stream: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, T.StructType]:
@@ -65,32 +65,97 @@ def stream_table_diff(spark: SparkSession, stream: DataFrame, target: DataFrame,
     return spark.read.parquet(path)
 
 
-def stream_upsert(spark: SparkSession, stream: DataFrame, target: DataFrame, keys: Sequence[str], out_dir: str) -> DataFrame:
-    """Merge streamed rows into ``target`` as upserts, writing a merged version after every batch.
+def _bucket_of(keys: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*cols(keys)), F.lit(buckets)).cast("int")
 
-    After batch ``n`` the merged table is the upsert of everything streamed
-    up to ``n`` into the original target; each version is written once
-    under a marker for its batch id, so a replayed batch is not merged
-    twice.  Plain Parquet has no row-level MERGE, so each version is a full
-    rewrite of the merged table.
+
+def stream_upsert(
+    spark: SparkSession,
+    stream: DataFrame,
+    target: DataFrame,
+    keys: Sequence[str],
+    out_dir: str,
+    buckets: int = 64,
+) -> DataFrame:
+    """Merge streamed rows into ``target`` as upserts, one merge per micro-batch.
+
+    The merged table is kept as a base plus one delta per batch (merge on
+    read), so a batch costs work in proportion to the batch, not the table:
+
+    * the base, written once, is the target's distinct rows, partitioned by
+      a hash bucket of the key;
+    * each batch's committed state names the keys it touched, with the
+      smallest and largest row streamed for each so far; their merged rows
+      (the streamed row, or the distinct target rows where either side
+      holds two different rows) are computed against the touched buckets of
+      the base only and written as the batch's delta, under a marker for
+      its batch id, so a replayed batch is not merged twice;
+    * streamed rows with a null key part match nothing; each batch of them
+      is committed as it is and they join the target's null-key rows, once
+      per distinct row;
+    * the current table is the base without any touched key, plus every
+      touched key's rows from the last batch that touched it, plus the
+      null-key rows.
+
+    ``buckets`` sets how finely the base is split; a batch reads the base
+    buckets its keys fall in.
     """
+    aligned = D.align(stream, target, keys)
+    target, keys = aligned.target, aligned.keys
     agg, schema = key_state(stream, keys)
-    cols = stream.columns
+    names = stream.columns
+    bucket = _bucket_of(keys, buckets)
+    base_marker = f"{out_dir}/base/_done.json"
+    if read_marker(spark, base_marker) is None:
+        path = f"{out_dir}/base/{fresh_name()}"
+        D.upsert(target.where(F.lit(False)), target, keys).withColumn("_b", bucket).write.partitionBy("_b").parquet(path)
+        write_marker(spark, base_marker, {"path": path, "buckets": buckets})
+    base_info = read_marker(spark, base_marker)
+    if int(base_info["buckets"]) != buckets:
+        raise ValueError(f"{out_dir} was started with {base_info['buckets']} buckets, not {buckets}")
+    row_schema = T.StructType([target.schema[n] for n in names])
+    base_schema = T.StructType(list(row_schema.fields) + [T.StructField("_b", T.IntegerType())])
+    delta_schema = T.StructType(list(base_schema.fields) + [T.StructField("_batch", T.LongType())])
+    state_schema = T.StructType(list(schema.fields) + [T.StructField("_batch", T.LongType())])
+
+    def base(sp: SparkSession) -> DataFrame:
+        return sp.read.schema(base_schema).parquet(base_info["path"])
 
     def merge(sp: SparkSession, batch_id: int) -> None:
         marker = f"{out_dir}/merged/_batch-{batch_id:012d}.json"
         if read_marker(sp, marker) is not None:
             return
-        source = rows_from_state(latest_state(sp, f"{out_dir}/updates", keys, schema, upto=batch_id), keys, cols)
+        committed = read_marker(sp, f"{out_dir}/updates/_batch-{batch_id:012d}.json")
+        state = sp.read.schema(state_schema).parquet(committed["path"]).drop("_batch")
+        touched = state.select(*cols(keys))
+        # At most ``buckets`` small integers: the base partitions this batch reads.
+        hit = [r[0] for r in touched.select(bucket.alias("_b")).distinct().collect()]
+        old = base(sp).where(F.col("_b").isin(hit)).join(touched, list(keys), "left_semi").drop("_b")
+        merged = D.upsert(rows_from_state(state, keys, names), old, keys)
         path = f"{out_dir}/merged/{fresh_name(f'batch-{batch_id:012d}')}"
-        D.upsert(source, target, keys).write.parquet(path)
+        merged.withColumn("_b", bucket).withColumn("_batch", F.lit(batch_id).cast("long")).write.parquet(path)
         write_marker(sp, marker, {"path": path, "batch": batch_id})
 
     run_to_end(agg, f"{out_dir}/updates", f"{out_dir}/checkpoint", "update", merge)
+    nulls = stream.where(~D.keys_present(keys)).select(*cols(names))
+    run_to_end(nulls, f"{out_dir}/null-keys", f"{out_dir}/checkpoint-null-keys", "append")
+    null_paths = committed_paths(spark, f"{out_dir}/null-keys")
+    null_rows = base(spark).where(~D.keys_present(keys)).select(*cols(names))
+    if null_paths:
+        null_schema = T.StructType(list(row_schema.fields) + [T.StructField("_batch", T.LongType())])
+        streamed = spark.read.schema(null_schema).parquet(*null_paths).select(*cols(names))
+        null_rows = null_rows.unionByName(streamed).distinct()
     last = latest_marker(spark, f"{out_dir}/merged", "_batch-")
     if last is None:
-        return D.upsert(target.where(F.lit(False)), target, keys)
-    return spark.read.parquet(last["path"])
+        return base(spark).where(D.keys_present(keys)).select(*cols(names)).unionByName(null_rows)
+    upto = int(last["batch"])
+    state_paths = committed_paths(spark, f"{out_dir}/updates", upto)
+    touches = spark.read.schema(state_schema).parquet(*state_paths).select(*cols(keys), "_batch")
+    last_touch = touches.groupBy(*cols(keys)).agg(F.max("_batch").alias("_batch"))
+    deltas = spark.read.schema(delta_schema).parquet(*committed_paths(spark, f"{out_dir}/merged", upto))
+    current = deltas.join(last_touch, [*keys, "_batch"], "left_semi")
+    untouched = base(spark).where(D.keys_present(keys)).join(last_touch, list(keys), "left_anti")
+    return untouched.select(*cols(names)).unionByName(current.select(*cols(names))).unionByName(null_rows)
 
 
 def stream_checksum(

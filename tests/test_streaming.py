@@ -80,3 +80,42 @@ def test_stream_key_violations_match_batch(spark, sf001):
     stream = read_stream(spark, incoming, None, live.schema, 1).select(*live.columns)
     got = S.stream_key_violations(spark, stream, C.SCHEDULE_PERSON.keys, new_run_dir(spark, "kv"))
     assert rows_of(got) == rows_of(D.key_violations(live, C.SCHEDULE_PERSON.keys))
+
+
+def test_stream_upsert_over_many_batches_and_a_restart(spark):
+    schema = "k bigint, a string, b int"
+    target = spark.createDataFrame(
+        [(1, "t1", 0), (2, "t2", 0), (2, "t2", 0), (3, "t3a", 0), (3, "t3b", 0), (None, "tn", 0), (9, "t9", 0)],
+        schema,
+    )
+    # Each inner list is one streamed file: a key updated again later, a key that turns into a
+    # conflict in a later batch, a key only in the stream, a null key and a key meeting a target conflict.
+    files = [
+        [(1, "s1", 1), (5, "s5", 1)],
+        [(2, "s2", 1), (None, "sn", 1)],
+        [(5, "s5", 1), (6, "s6", 1), (3, "s3", 1)],
+        [(6, "s6-other", 1), (1, "s1", 1)],
+        [(7, "s7", 1), (7, "s7", 1)],
+    ]
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    staging, incoming = os.path.join(folder, "staging"), os.path.join(folder, "incoming")
+    names = []
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(staging, str(i)))
+        part = next(p for p in os.listdir(os.path.join(staging, str(i))) if p.endswith(".parquet"))
+        names.append((os.path.join(staging, str(i), part), f"{i:02d}.parquet"))
+    os.makedirs(incoming)
+    out = new_run_dir(spark, "stream-upsert-batches")
+    struct = spark.createDataFrame([], schema).schema
+
+    def run(upto):
+        for src_path, name in names[:upto]:
+            if not os.path.exists(os.path.join(incoming, name)):
+                os.replace(src_path, os.path.join(incoming, name))
+        return S.stream_upsert(spark, read_stream(spark, incoming, None, struct, 1), target, ["k"], out, buckets=4)
+
+    run(2)
+    got = run(5)
+    streamed = spark.createDataFrame([r for rows in files for r in rows], schema)
+    assert rows_of(got) == rows_of(D.upsert(streamed, target, ["k"]))
+    assert rows_of(run(5)) == rows_of(got)
