@@ -1,6 +1,6 @@
 """Cheap, approximate answers that size or pre-filter a comparison.
 
-* :func:`approx_key_count` - HyperLogLog++ distinct key count, one pass,
+* :func:`approx_key_count` - HyperLogLog distinct key count, one pass,
   partial sketches merged per executor.
 * :func:`estimate_changes` - diff a deterministic hash sample of the keys
   and scale up.  The sample is chosen by a hash of the key, so both sides
@@ -17,6 +17,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pairdiff.functions.names import col, cols
 from pairdiff.operators import diff as D
@@ -27,10 +28,22 @@ BITMAP_BUCKET_BITS = 32768
 SAMPLE_RESOLUTION = 1_000_000
 
 
-def approx_key_count(df: DataFrame, keys: Sequence[str], rsd: float = 0.01) -> Column:
-    """Aggregate: approximate number of distinct non-null key values."""
-    present = D.keys_present(keys)
-    return F.approx_count_distinct(F.when(present, F.struct(*cols(keys))), rsd)
+def approx_key_count(df: DataFrame, keys: Sequence[str], lg_k: int = 14) -> Column:
+    """Aggregate: approximate number of distinct key values, keys with a null part ignored.
+
+    A HyperLogLog sketch with ``2**lg_k`` registers: relative standard error
+    about ``1.04 / sqrt(2**lg_k)``, 0.8% at the default.  A single integer,
+    string or binary key is sketched as it is; other keys by the JSON text
+    of the key, which is exact per key value.
+    """
+    keys = D.check_keys(keys)
+    types = {f.name: f.dataType for f in df.schema.fields}
+    direct = (T.IntegerType, T.LongType, T.StringType, T.BinaryType)
+    if len(keys) == 1 and isinstance(types.get(keys[0]), direct):
+        item = col(keys[0])
+    else:
+        item = F.when(D.keys_present(keys), F.to_json(F.struct(*cols(keys))))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(item, lg_k))
 
 
 def key_sample(df: DataFrame, keys: Sequence[str], fraction: float) -> DataFrame:
