@@ -38,3 +38,15 @@ def test_bloom_with_a_tiny_filter_still_never_lies(spark):
     t = spark.range(0, 3000, 2).select(F.col("id").alias("k"))
     got = {r["k"] for r in absent_keys_bloom(s, t, ["k"], expected_keys=10, bits_per_key=1, num_hashes=2).collect()}
     assert got <= set(range(1, 3000, 2))
+
+
+def test_approx_key_count_ignores_null_parts_and_repeats(spark):
+    from pairdiff.operators import sketches as X
+
+    rows = [(i % 40, f"k{i % 7}", "v") for i in range(400)] + [(None, "k1", "v"), (3, None, "v"), (None, None, "v")]
+    df = spark.createDataFrame(rows, "a int, b string, c string")
+    exact = len({(a, b) for a, b, _ in rows if a is not None and b is not None})
+    got = df.agg(X.approx_key_count(df, ["a", "b"]).alias("n")).first()["n"]
+    assert abs(got - exact) <= 0.05 * exact
+    single = df.agg(X.approx_key_count(df, ["b"]).alias("n")).first()["n"]
+    assert round(single) == 7
