@@ -72,3 +72,11 @@ def test_diff_of_bucketed_copies_needs_no_shuffle(spark, sf001):
 def test_copies_collapse_before_the_shuffle(spark, sf001):
     plan = executed_plan(keyed.person_table_diff(spark, sf001))
     assert plan.count("partial_min") == 2
+
+
+def test_drilldown_result_reads_only_the_narrow_digests(spark, sf001):
+    plan = executed_plan(checksums.person_checksum_drilldown(spark, sf001))
+    scans = [line for line in plan.split("\n") if "FileScan" in line or "Scan parquet" in line]
+    assert scans
+    for line in scans:
+        assert "strdescription" not in line and "person_new" not in line and "person_live" not in line
