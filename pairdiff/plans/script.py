@@ -34,6 +34,7 @@ How it runs at scale:
 from __future__ import annotations
 
 import hashlib
+import json
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -124,7 +125,7 @@ def positions(df: DataFrame, group_col: str, order_cols: Sequence[str], path: st
     spark = df.sparkSession
     tagged = df.sortWithinPartitions(group_col, *order_cols).withColumn("_pos", F.monotonically_increasing_id())
     tagged.write.parquet(path)
-    staged = spark.read.parquet(path)
+    staged = spark.read.schema(tagged.schema).parquet(path)
     pid = F.shiftright(F.col("_pos"), 33)
     counts = (
         staged.groupBy(F.col(group_col).alias("g"), pid.alias("p"))
@@ -168,8 +169,15 @@ def write_table_part(
     stmts = stmts.select("section_idx", "ord", "section", F.lit(pair.name).alias("table_name"), "rows", "statement")
     part = _part_dir(out_dir, idx, pair.name)
     attempt = f"{part}/{fresh_name('attempt')}"
-    _, offsets, n = positions(stmts, "section_idx", ["ord"], attempt)
-    marker = {"table": pair.name, "count": n, "fingerprint": fingerprint, "offsets": offsets, "path": attempt}
+    staged, offsets, n = positions(stmts, "section_idx", ["ord"], attempt)
+    marker = {
+        "table": pair.name,
+        "count": n,
+        "fingerprint": fingerprint,
+        "offsets": offsets,
+        "path": attempt,
+        "schema": staged.schema.json(),
+    }
     write_marker(spark, _done_marker(part, fingerprint), marker)
     return marker
 
@@ -273,7 +281,10 @@ def assemble_script(
     for idx, p, marker in parts:
         if not marker or marker["count"] == 0:
             continue
-        staged = spark.read.parquet(marker["path"])
+        reader = spark.read
+        if "schema" in marker:
+            reader = reader.schema(T.StructType.fromJson(json.loads(marker["schema"])))
+        staged = reader.parquet(marker["path"])
         numbered = with_positions(staged, "section_idx", marker["offsets"], offset)
         frames.append(
             numbered.select(F.col("local_seq").cast("long").alias("seq"), "section", "table_name", "statement")
