@@ -74,9 +74,17 @@ def hex_slices(hex_col: Column, n: int = 4) -> list[Column]:
 
 
 def slice_sums(hex_col: Column, n: int = 4) -> list[Column]:
-    """Exact sums of the slices, as decimal(20,0), 0 on empty input."""
+    """Exact sums of the slices, as decimal(20,0), 0 on empty input.
+
+    The high and low 16 bits are summed as integers, which is much faster than
+    adding decimals and exact for up to 10^14 rows, and combined at the end.
+    """
+
+    def total(part: Column) -> Column:
+        return F.coalesce(F.sum(part), F.lit(0)).cast("decimal(20,0)")
+
     return [
-        F.coalesce(F.sum(s.cast("decimal(10,0)")), F.lit(0).cast("decimal(20,0)")).cast("decimal(20,0)")
+        (total(F.shiftright(s, 16)) * F.lit(65536) + total(s.bitwiseAND(F.lit(65535)))).cast("decimal(20,0)")
         for s in hex_slices(hex_col, n)
     ]
 

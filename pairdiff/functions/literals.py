@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pairdiff.functions.names import col
-from pairdiff.functions.text import DATE_FORMAT, TIMESTAMP_FORMAT, UnsupportedTypeError
+from pairdiff.functions.text import DATE_FORMAT, UnsupportedTypeError, timestamp_text
 
 
 # MySQL string escapes, in the order they must be applied: the backslash
@@ -62,7 +62,7 @@ def sql_literal(value: Column | str, dtype: T.DataType) -> Column:
     elif isinstance(dtype, T.DateType):
         body = _quoted(F.date_format(c, DATE_FORMAT))
     elif isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        body = _quoted(F.date_format(c, TIMESTAMP_FORMAT))
+        body = _quoted(timestamp_text(c))
     elif isinstance(dtype, T.BinaryType):
         body = F.concat(F.lit("X'"), F.upper(F.hex(c)), F.lit("'"))
     else:

@@ -25,7 +25,6 @@ from pyspark.sql import types as T
 from pairdiff.functions.names import col
 
 
-TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 DATE_FORMAT = "yyyy-MM-dd"
 
 
@@ -33,6 +32,18 @@ class UnsupportedTypeError(TypeError):
     """Raised for column types that have no text or literal form."""
 
 
+def timestamp_text(c: Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss.ffffff``, with the clock time as stored.
+
+    Formatting functions move a timestamp without time zone through the
+    session's zone, which shifts times that a clock change skips; a cast to
+    string doesn't.
+    """
+    text = c.cast("string")
+    fraction = F.when(F.contains(text, F.lit(".")), F.substring_index(text, ".", -1)).otherwise(F.lit(""))
+    return F.concat(F.substring_index(text, ".", 1), F.lit("."), F.rpad(fraction, 6, "0"))
+
+
 def text_form(value: Column | str, dtype: T.DataType) -> Column:
     """Text form of one value; null stays null."""
     c = col(value) if isinstance(value, str) else value
@@ -47,7 +58,7 @@ def text_form(value: Column | str, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.DateType):
         return F.date_format(c, DATE_FORMAT)
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.date_format(c, TIMESTAMP_FORMAT)
+        return timestamp_text(c)
     if isinstance(dtype, T.BinaryType):
         return F.lower(F.hex(c))
     raise UnsupportedTypeError(f"no text form for type {dtype.simpleString()}")

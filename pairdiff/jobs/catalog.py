@@ -18,8 +18,7 @@ from pairdiff.sources.tables import read_table
 
 SOURCE_SUFFIX = "_new"
 TARGET_SUFFIX = "_live"
-SOURCE_DATABASE = "exportpdb_new"
-TARGET_DATABASE = "exportpdb_live"
+TARGET_DATABASE = "guide_live"
 
 # Time the export was taken; rows modified later may be inconsistent.
 EXPORT_TIME = datetime(2026, 12, 20, 2, 0, 0)

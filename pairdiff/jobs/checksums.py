@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairdiff.functions.hashing import row_fingerprint, slice_sums
+from pairdiff.functions.hashing import row_fingerprint
+from pairdiff.functions.literals import quote_ident
 from pairdiff.jobs import catalog as C
 from pairdiff.operators import checksums as K
+from pairdiff.plans.database import union_all
 
 
 SCHEDULE_SUM_COLUMNS = ("nscheduleid", "strdescription", "dtstart", "dtend")
@@ -57,7 +61,7 @@ def person_checksum_bucket_compare(spark: SparkSession, data_dir: str) -> DataFr
 
 def schedule_xor_chunk_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     s, t = C.pair(spark, data_dir, C.SCHEDULE)
-    chunk = F.floor(F.col("nscheduleid") / F.lit(SCHEDULE_CHUNK)).cast("bigint")
+    chunk = F.expr(f"(nscheduleid - pmod(nscheduleid, {SCHEDULE_CHUNK})) div {SCHEDULE_CHUNK}")
     sx = K.checksum_xor(s, s.columns, C.SCHEDULE_NULLABLE, K.XOR_SEPARATOR, chunk=chunk)
     tx = K.checksum_xor(t, t.columns, C.SCHEDULE_NULLABLE, K.XOR_SEPARATOR, chunk=chunk)
     cmp = K.compare_signatures(sx, tx, ["chunk_num"], ["cnt", "crc"])
@@ -107,64 +111,74 @@ def database_checksum_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumn("same", same)
 
 
-# MySQL sums CONV() strings as doubles and prints a double without an
-# exponent only below 10^15; below that bound every sum of 32-bit slices is
-# exact in a double, so the printed digits equal the exact decimal sum.
-MYSQL_PLAIN_DOUBLE_LIMIT = 10**15
+def _mysql_digest(function: str, sep: str, columns: Sequence[str], null_text: str | None = None, flags: Sequence[str] = ()) -> str:
+    """MySQL text of a row's hash, the same string as :func:`row_hash` makes."""
+    parts = [quote_ident(c) for c in columns]
+    if null_text is not None:
+        parts = [f"COALESCE(CAST({c} AS CHAR), '{null_text}')" for c in parts]
+    if flags:
+        parts.append("CONCAT(" + ", ".join(f"{quote_ident(c)} IS NULL" for c in flags) + ")")
+    return f"{function}(CONCAT_WS('{sep}', {', '.join(parts)}))"
 
 
-def _mysql_sig(df: DataFrame, keep: tuple[str, ...] | list[str] = ()) -> DataFrame:
-    exact = F.lit(True)
-    for n in K.SUM_NAMES:
-        exact = exact & (F.col(n) < F.lit(MYSQL_PLAIN_DOUBLE_LIMIT).cast("decimal(20,0)"))
-    return df.select(
-        *keep,
-        "cnt",
-        F.when(exact, F.concat(*[F.col(n).cast("string") for n in K.SUM_NAMES])).alias("sig"),
-        exact.alias("exact"),
-    )
+def _mysql_slices(form: str) -> str:
+    """The four slices of the hash ``h``, each put into ``form``, as one string."""
+    return "CONCAT(" + ", ".join(form.format(f"CONV(SUBSTRING(h, {1 + 8 * k}, 8), 16, 10)") for k in range(4)) + ")"
+
+
+# Sums of DECIMAL are exact at any row count, unlike sums of CONV's strings.
+_MYSQL_SUMS = _mysql_slices("COALESCE(SUM(CAST({} AS DECIMAL(20,0))), 0)")
+_MYSQL_XOR = _mysql_slices("LPAD(LOWER(HEX(BIT_XOR(CAST({} AS UNSIGNED)))), 8, '0')")
+_MYSQL_RANGE = (
+    "COALESCE(LEFT(CONCAT(IF(`nid` < 0, '-', '+'), LPAD(TRIM(LEADING '-' FROM `nid`), "
+    "GREATEST(12, LENGTH(TRIM(LEADING '-' FROM `nid`))), '0')), 7), 'null')"
+)
 
 
 def mysql_digest_parity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hand-run checksum queries' results exactly as the MySQL server prints them.
-
-    Rows: ``query`` (which hand-run query), ``bucket`` (null for whole-table
-    signatures), ``cnt``, ``sig`` and ``exact``.  ``sig`` is the
-    concatenation of the four slice sums as MySQL's ``CONCAT(SUM(CONV(...)))``
-    prints them.  MySQL adds the ``CONV`` strings as doubles, so the digits
-    are guaranteed equal only while every sum stays below 10^15; above that
-    ``exact`` is false and ``sig`` is null rather than a guess.
-
-    * ``channel_sha1_sum``: SHA-1 over ``nid`` and ``strname`` joined by ``/##/``.
-    * ``schedule_md5_sum_nullsafe``: MD5 over id, description, start and end,
-      nulls as ``#NULL#``, timestamps with six fraction digits (a
-      ``DATETIME(6)`` column).
-    * ``person_md5_buckets``: per key range as the hand-run query groups it:
-      sign and the id padded to nine digits (longer ids cut to nine, as
-      MySQL's ``LPAD`` does), first four characters.
-
-    The hand-run XOR query is not reproduced: it reads a session variable
-    before assigning it, so half of its digest depends on the server's row
-    order and cannot be matched by any order-independent computation.
+    """Signatures of exported tables, each beside a MySQL query that gives the same digits on a server.
+
+    ``channel_sum``, ``schedule_sum`` and ``channel_xor`` describe whole
+    tables; ``person_ranges`` has a row for each range of ids, all with the
+    query that lists every range.  Both sides add exact decimals or XOR, so
+    neither row count nor row order changes a digit.
     """
-    channel = C.source(spark, data_dir, C.CHANNEL)
-    schedule = C.source(spark, data_dir, C.SCHEDULE)
-    person = C.source(spark, data_dir, C.PERSON)
-    a = _mysql_sig(K.checksum_sum(channel, ["nid", "strname"], "sha1", K.SUM_SEPARATOR)).select(
-        F.lit("channel_sha1_sum").alias("query"), F.lit(None).cast("string").alias("bucket"), "cnt", "sig", "exact"
-    )
-    b = _mysql_sig(
-        K.checksum_sum(schedule, SCHEDULE_SUM_COLUMNS, "md5", K.SUM_SEPARATOR, K.SUM_NULL_MARKER)
-    ).select(F.lit("schedule_md5_sum_nullsafe").alias("query"), F.lit(None).cast("string").alias("bucket"), "cnt", "sig", "exact")
-    h = K.row_hash(person, ["nid", "strname"], "md5", K.BUCKET_SEPARATOR)
-    digits = F.regexp_replace(F.col("nid").cast("string"), "^-", "")
-    label = F.substring(
-        F.concat(F.when(F.col("nid") < 0, F.lit("-")).otherwise(F.lit("+")), F.lpad(digits, 9, "0")), 1, 4
+    channel = C.source(spark, data_dir, C.CHANNEL).columns
+
+    def query(table: str, digest: str, total: str) -> str:
+        return f"SELECT COUNT(*) AS cnt, {total} AS sig FROM (SELECT {digest} AS h FROM `{table}`) AS hashed"
+
+    ranges = (
+        f"SELECT bucket, COUNT(*) AS cnt, {_MYSQL_SUMS} AS sig FROM (SELECT {_MYSQL_RANGE} AS bucket, "
+        f"{_mysql_digest('MD5', K.BUCKET_SEPARATOR, ['nid', 'strname'])} AS h FROM `person`) AS hashed GROUP BY bucket"
     )
-    per_bucket = (
-        person.select(label.alias("bucket"), h.alias("_h"))
-        .groupBy("bucket")
-        .agg(F.count(F.lit(1)).alias("cnt"), *[s.alias(n) for s, n in zip(slice_sums(F.col("_h")), K.SUM_NAMES)])
+    rows = [
+        (
+            "channel_sum",
+            channel_checksum_sum(spark, data_dir),
+            query("channel", _mysql_digest("SHA1", K.SUM_SEPARATOR, ["nid", "strname"]), _MYSQL_SUMS),
+        ),
+        (
+            "schedule_sum",
+            schedule_checksum_sum_nullsafe(spark, data_dir),
+            query("schedule", _mysql_digest("MD5", K.SUM_SEPARATOR, SCHEDULE_SUM_COLUMNS, K.SUM_NULL_MARKER), _MYSQL_SUMS),
+        ),
+        (
+            "channel_xor",
+            channel_checksum_xor(spark, data_dir).withColumnRenamed("crc", "sig"),
+            query("channel", _mysql_digest("MD5", K.XOR_SEPARATOR, channel, flags=C.CHANNEL_NULLABLE), _MYSQL_XOR),
+        ),
+        ("person_ranges", person_checksum_buckets(spark, data_dir), ranges),
+    ]
+    return union_all(
+        [
+            df.select(
+                F.lit(name).alias("signature"),
+                (F.col("bucket") if "bucket" in df.columns else F.lit(None).cast("string")).alias("bucket"),
+                "cnt",
+                "sig",
+                F.lit(text).alias("mysql_query"),
+            )
+            for name, df, text in rows
+        ]
     )
-    c = _mysql_sig(per_bucket, keep=["bucket"]).select(F.lit("person_md5_buckets").alias("query"), "bucket", "cnt", "sig", "exact")
-    return a.unionByName(b).unionByName(c)

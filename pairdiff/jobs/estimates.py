@@ -23,7 +23,7 @@ def approx_key_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(frames)
 
 
-def schedule_estimated_change_counts(spark: SparkSession, data_dir: str, fraction: float = 0.25) -> DataFrame:
+def schedule_estimated_change_counts(spark: SparkSession, data_dir: str, fraction: float = 0.7) -> DataFrame:
     s, t = C.pair(spark, data_dir, C.SCHEDULE)
     return X.estimate_changes(s, t, C.SCHEDULE.keys, fraction)
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairdiff.functions.hashing import ROW_NULL_SENTINEL, key_hash, row_fingerprint
@@ -185,10 +185,21 @@ def person_null_empty_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_modified_rows(df: DataFrame, time_col: str, cutoff: datetime, keep) -> DataFrame:
     """Distinct rows modified strictly after ``cutoff``, with whole seconds late."""
-    cut = F.lit(cutoff).cast("timestamp_ntz")
+    cut = stored_time(cutoff)
     late = df.where(F.col(time_col) > cut).select(*keep).distinct()
-    micros = F.unix_micros(F.col(time_col).cast("timestamp")) - F.unix_micros(cut.cast("timestamp"))
-    return late.select(*keep, F.floor(micros / F.lit(1_000_000)).cast("bigint").alias("seconds_late"))
+    seconds = _clock_seconds(F.col(time_col)) - _clock_seconds(cut)
+    return late.select(*keep, F.floor(seconds).cast("bigint").alias("seconds_late"))
+
+
+def stored_time(time: datetime) -> Column:
+    """A time without zone as a column, free of the session's and the machine's time zone."""
+    return F.lit(time.isoformat(" ")).cast("timestamp_ntz")
+
+
+def _clock_seconds(time: Column) -> Column:
+    """Seconds since 1970 by the clock time as stored, in no time zone."""
+    whole = F.unix_date(time.cast("date")).cast("bigint") * 86400 + F.hour(time) * 3600 + F.minute(time) * 60
+    return whole + F.extract(F.lit("SECOND"), time)
 
 
 def schedule_late_modified_rows(spark: SparkSession, data_dir: str, export_time: datetime = C.EXPORT_TIME) -> DataFrame:
@@ -206,7 +217,7 @@ def incremental_changes(source: DataFrame, target: DataFrame, keys, time_col: st
     sides), so its cost follows the size of the increment.
     """
     keys = D.check_keys(keys)
-    cand = source.where(F.col(time_col) > F.lit(since).cast("timestamp_ntz")).select(*keys).distinct()
+    cand = source.where(F.col(time_col) > stored_time(since)).select(*keys).distinct()
     s = source.join(cand, list(keys), "left_semi")
     t = target.join(cand, list(keys), "left_semi")
     ch = D.compare(s, t, keys)

@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pairdiff.functions.hashing import exact_fingerprint, slice_sums
 from pairdiff.functions.literals import literal_columns
 from pairdiff.jobs import catalog as C
 from pairdiff.operators import diff as D
 from pairdiff.operators import statements as S
 from pairdiff.plans import script as P
-from pairdiff.sources.staging import new_run_dir, publish, work_dir
+from pairdiff.sources.staging import new_run_dir, publish, qualified, work_dir
 
 
 def channel_sql_literals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def sync_database_script(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def _stable_dir(spark: SparkSession, name: str, data_dir: str) -> str:
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    tag = hashlib.sha1(qualified(spark, data_dir).encode()).hexdigest()[:12]
     return f"{work_dir(spark)}/{name}-{tag}"
 
 
@@ -78,9 +78,12 @@ def rollback_script(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """The reverse script (export back to live content), written next to the sync script.
 
     It runs on the synchronised live database, so its frame selects the live
-    database, like the sync script's.
+    database, like the sync script's.  ``out_dir`` is the folder of a sync
+    run; without one, both scripts are written to a new folder.
     """
-    out_dir = out_dir or new_run_dir(spark, "sync")
+    if out_dir is None:
+        out_dir = new_run_dir(spark, "sync")
+        sync_database_script(spark, data_dir, out_dir)
     pairs = guide_pairs(spark, data_dir, reverse=True)
     return P.sync_script(spark, pairs, C.TARGET_DATABASE, f"{out_dir}/rollback").select(*P.SCRIPT_COLUMNS)
 
@@ -97,12 +100,24 @@ def checksum_gated_sync(spark: SparkSession, data_dir: str, out_dir: str | None
     out_dir = out_dir or new_run_dir(spark, "gated-sync")
     sig = database_checksum_compare(spark, data_dir)
     same = [r["table_name"] for r in sig.select("table_name", "same").collect() if r["same"]]
+    # The signatures can't tell a null from its marker; skipping a table takes equal exact ones.
+    same = [e.name for e in C.ENTITIES if e.name in same and _exactly_equal(*C.pair(spark, data_dir, e))]
     publish(spark, spark.createDataFrame([(n,) for n in same], "table_name string"), f"{out_dir}/skipped_tables")
     return P.sync_script(spark, guide_pairs(spark, data_dir), C.TARGET_DATABASE, out_dir, skip=same).select(
         *P.SCRIPT_COLUMNS
     )
 
 
+def _exactly_equal(source: DataFrame, target: DataFrame) -> bool:
+    """Whether the copies hold the same rows, by sums of digests in which every value shows."""
+    a = D.align(source, target)
+    totals = [
+        df.select(exact_fingerprint(df, a.columns).alias("_h")).agg(F.count(F.lit(1)), *slice_sums(F.col("_h"), 8)).first()
+        for df in (a.source, a.target)
+    ]
+    return totals[0] == totals[1]
+
+
 def script_statement_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.statement_counts(guide_pairs(spark, data_dir))
 

@@ -214,21 +214,8 @@ def conflict_keys(source: DataFrame, target: DataFrame, keys: Sequence[str]) ->
     return compare(source, target, keys, include_conflicts=True).where(F.col("op") == CONFLICT).select(*cols(keys))
 
 
-def _rows_of_keys(a: Aligned, ops: Sequence[str], on_target: bool) -> DataFrame:
-    """Distinct source rows of keys whose op is in ``ops`` and whose target presence is ``on_target``.
-
-    Clean keys take their single row straight from the comparison (one
-    shuffle per side, copies collapsed before it).  Keys with several
-    different source rows are fetched again from the source with a semi
-    join on just those keys, so only their rows move a second time.
-    """
-    keys = a.keys
-    ch = compare_aligned(a, include_conflicts=True)
-    present = F.col("tgt").isNotNull() if on_target else F.col("tgt").isNull()
-    clean = ch.where(F.col("op").isin(*ops) & present).select("src.*").select(*cols(a.columns))
-    torn = ch.where((F.col("op") == CONFLICT) & F.col("src").isNotNull() & present).select(*cols(keys))
-    many = a.source.join(torn, list(keys), "left_semi").distinct().select(*cols(a.columns))
-    return clean.unionByName(many)
+def _target_keys(a: Aligned) -> DataFrame:
+    return a.target.select(*cols(a.keys)).where(keys_present(a.keys)).distinct()
 
 
 def rows_to_insert(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -239,8 +226,9 @@ def rows_to_insert(source: DataFrame, target: DataFrame, keys: Sequence[str]) ->
     """
     keys = check_keys(keys)
     a = align(source, target, keys)
-    null_keyed = a.source.where(~keys_present(keys)).distinct()
-    return _rows_of_keys(a, [INSERT], on_target=False).unionByName(null_keyed)
+    null_keyed = a.source.where(~keys_present(keys))
+    absent = a.source.where(keys_present(keys)).join(_target_keys(a), list(keys), "left_anti")
+    return absent.select(*cols(a.columns)).unionByName(null_keyed).distinct()
 
 
 def rows_to_delete(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -307,7 +295,7 @@ def matched_rows(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> D
     """Distinct source rows whose key occurs in the target (semi join)."""
     keys = check_keys(keys)
     a = align(source, target, keys)
-    return _rows_of_keys(a, [UPDATE, IDENTICAL], on_target=True)
+    return a.source.join(_target_keys(a), list(keys), "left_semi").select(*cols(a.columns)).distinct()
 
 
 def unchanged_rows(source: DataFrame, target: DataFrame) -> DataFrame:
@@ -362,6 +350,26 @@ def key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return g.where(any_null | (F.col("row_count") > 1))
 
 
+def _in_target_schema(
+    target: DataFrame, a: Aligned, from_source: DataFrame, conflicted: DataFrame, null_keyed: DataFrame
+) -> DataFrame:
+    """Source rows and the target's rows of conflicting keys, with all of the target's columns.
+
+    A column that only the target has keeps its value where the target has
+    the key (the smallest one, should copies of a row differ there) and is
+    null in new rows.
+    """
+    source_name = {c.lower(): c for c in a.columns}
+    named = target.select(*[col(c).alias(source_name.get(c.lower(), c)) for c in target.columns])
+    keys, own = list(a.keys), list(a.target_only)
+    if own:
+        values = named.where(keys_present(keys)).groupBy(*cols(keys)).agg(F.min(F.struct(*cols(own))).alias("_own"))
+        from_source = from_source.join(values, keys, "left").select(*cols(a.columns), *[F.col("_own")[c].alias(c) for c in own])
+    kept = named.distinct().join(conflicted, keys, "left_semi")
+    rows = from_source.unionByName(kept).unionByName(null_keyed, allowMissingColumns=True)
+    return rows.select(*[col(source_name.get(c.lower(), c)).alias(c) for c in target.columns])
+
+
 def apply_changes(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The synchronised target: what the target holds after the changes are applied.
 
@@ -369,34 +377,22 @@ def apply_changes(source: DataFrame, target: DataFrame, keys: Sequence[str]) ->
     and is dropped if only the target has it; conflicting keys keep their
     distinct target rows unchanged.  Source rows with a null key part are
     kept as they are; target rows with a null key part are dropped.  The
-    result has the source's columns.
+    result has the target's columns; those that the source lacks keep their
+    values.
     """
     keys = check_keys(keys)
     a = align(source, target, keys)
-    ch = compare_aligned(a, include_conflicts=True, include_identical=True)
-    names = cols(a.columns)
-    clean = ch.where(F.col("op").isin(INSERT, UPDATE, IDENTICAL)).select("src.*")
-    conflicted = ch.where(F.col("op") == CONFLICT).select(*cols(keys))
-    kept = a.target.distinct().join(conflicted, list(keys), "left_semi").select(*names)
-    null_keyed = a.source.where(~keys_present(keys)).distinct()
-    return clean.select(*names).unionByName(kept).unionByName(null_keyed)
-
-
-def apply_change_set(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Apply a stored change set (from ``compare(..., include_conflicts=True)``) to ``target``.
-
-    Inserted, updated and identical keys take the change set's source row;
-    conflicting keys keep their distinct target rows; deleted keys and
-    target rows with a null key part are dropped.  Source rows with a null
-    key part are not in a change set, so they are not added here.
-    """
+    return apply_change_set(source, target, compare_aligned(a, include_conflicts=True), keys)
+
+
+def apply_change_set(source: DataFrame, target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`apply_changes` from a stored change set that has conflicts (``compare(..., include_conflicts=True)``)."""
     keys = check_keys(keys)
-    src_fields = changes.schema["src"].dataType.fieldNames()
-    names = cols(src_fields)
+    a = align(source, target, keys)
     clean = changes.where(F.col("op").isin(INSERT, UPDATE, IDENTICAL)).select("src.*")
-    conflicted = changes.where(F.col("op") == CONFLICT).select(*cols(keys))
-    kept = target.select(*names).distinct().join(conflicted, list(keys), "left_semi").select(*names)
-    return clean.select(*names).unionByName(kept)
+    conflicted = changes.where(F.col("op") == CONFLICT).select(*cols(a.keys))
+    null_keyed = a.source.where(~keys_present(a.keys)).distinct()
+    return _in_target_schema(target, a, clean, conflicted, null_keyed)
 
 
 def upsert(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -405,23 +401,23 @@ def upsert(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFra
     Keys in the source take the source row (insert or update); keys only in
     the target keep their row; conflicting keys keep their distinct target
     rows.  Rows with a null key part are kept from both sides.  One row per
-    resulting distinct row, with the source's columns.
+    resulting distinct row, with the target's columns; those that the source
+    lacks keep their values.
     """
     keys = check_keys(keys)
     a = align(source, target, keys)
-    ch = compare_aligned(a, include_conflicts=True, include_identical=True)
-    names = cols(a.columns)
+    ch = compare_aligned(a, include_conflicts=True)
     from_source = ch.where(F.col("op").isin(INSERT, UPDATE, IDENTICAL)).select("src.*")
     from_target = ch.where(F.col("op") == DELETE).select("tgt.*")
-    conflicted = ch.where(F.col("op") == CONFLICT).select(*cols(keys))
-    kept = a.target.distinct().join(conflicted, list(keys), "left_semi").select(*names)
-    null_keyed = a.source.where(~keys_present(keys)).unionByName(a.target.where(~keys_present(keys))).distinct()
-    return (
-        from_source.select(*names)
-        .unionByName(from_target.select(*names))
-        .unionByName(kept)
-        .unionByName(null_keyed)
+    conflicted = ch.where(F.col("op") == CONFLICT).select(*cols(a.keys))
+    source_name = {c.lower(): c for c in a.columns}
+    named = target.select(*[col(c).alias(source_name.get(c.lower(), c)) for c in target.columns])
+    null_keyed = (
+        a.source.where(~keys_present(a.keys))
+        .unionByName(named.where(~keys_present(a.keys)), allowMissingColumns=True)
+        .distinct()
     )
+    return _in_target_schema(target, a, from_source.unionByName(from_target), conflicted, null_keyed)
 
 
 def diff_counts(changes: DataFrame, group_by: Sequence[Column | str] = ()) -> DataFrame:

@@ -46,24 +46,29 @@ def approx_key_count(df: DataFrame, keys: Sequence[str], lg_k: int = 14) -> Colu
     return F.hll_sketch_estimate(F.hll_sketch_agg(item, lg_k))
 
 
-def key_sample(df: DataFrame, keys: Sequence[str], fraction: float) -> DataFrame:
-    """Rows whose key falls in a fixed hash sample of about ``fraction`` of all keys."""
+def key_sample(df: DataFrame, keys: Sequence[str], fraction: float, seed: int = 0) -> DataFrame:
+    """Rows whose key falls in a hash sample of about ``fraction`` of all keys, fixed by ``seed``."""
     if not 0 < fraction <= 1:
         raise ValueError("fraction must be in (0, 1]")
     cut = int(round(fraction * SAMPLE_RESOLUTION))
-    return df.where(F.pmod(F.xxhash64(*cols(keys)), F.lit(SAMPLE_RESOLUTION)) < F.lit(cut))
+    return df.where(F.pmod(F.xxhash64(F.lit(seed), *cols(keys)), F.lit(SAMPLE_RESOLUTION)) < F.lit(cut))
 
 
-def estimate_changes(source: DataFrame, target: DataFrame, keys: Sequence[str], fraction: float = 0.25) -> DataFrame:
+def estimate_changes(
+    source: DataFrame, target: DataFrame, keys: Sequence[str], fraction: float = 0.7, seed: int = 0
+) -> DataFrame:
     """Estimated inserted, deleted and updated key counts from a hash sample of keys.
 
     One row: ``est_inserted``, ``est_deleted``, ``est_updated`` (sample counts
     divided by the sampled fraction) and ``sample_keys`` (keys examined).
+    The default fraction keeps counts of a few hundred changes within 10%.
     """
     keys = D.check_keys(keys)
     cut = int(round(fraction * SAMPLE_RESOLUTION))
     scale = SAMPLE_RESOLUTION / cut
-    ch = D.compare(key_sample(source, keys, fraction), key_sample(target, keys, fraction), keys, include_conflicts=True)
+    ch = D.compare(
+        key_sample(source, keys, fraction, seed), key_sample(target, keys, fraction, seed), keys, include_conflicts=True
+    )
     c = D.diff_counts(ch)
     total = F.col("identical") + F.col("updated") + F.col("inserted") + F.col("deleted") + F.col("conflicted")
     return c.select(
@@ -74,22 +79,25 @@ def estimate_changes(source: DataFrame, target: DataFrame, keys: Sequence[str],
     )
 
 
-def _positions(keys: Sequence[str], num_hashes: int, num_bits: int) -> list[Column]:
-    """``num_hashes`` 1-based bit positions of the key in a filter of ``num_bits`` bits."""
-    return [F.pmod(F.xxhash64(F.lit(i), *[col(k) for k in keys]), F.lit(num_bits)) + F.lit(1) for i in range(num_hashes)]
+def _block(keys: Sequence[str], blocks: int) -> Column:
+    """The filter block that holds all bits of the key."""
+    return F.pmod(F.xxhash64(F.lit(-1), *cols(keys)), F.lit(blocks))
+
 
+def _bits(keys: Sequence[str], num_hashes: int) -> list[Column]:
+    """The key's bit positions inside its block."""
+    return [F.pmod(F.xxhash64(F.lit(i), *cols(keys)), F.lit(BITMAP_BUCKET_BITS)) for i in range(num_hashes)]
 
-def bloom_filter(df: DataFrame, keys: Sequence[str], num_bits: int, num_hashes: int) -> DataFrame:
-    """The Bloom filter of ``df``'s non-null keys as rows ``(bucket, bitmap)`` of 4 KiB bitmaps.
+
+def bloom_filter(df: DataFrame, keys: Sequence[str], blocks: int, num_hashes: int) -> DataFrame:
+    """The Bloom filter of ``df``'s non-null keys as rows ``(block, bitmap)`` of 4 KiB bitmaps.
 
     Built with partial ``bitmap_construct_agg`` per executor, so only
     bitmaps - never keys - are shuffled.
     """
     clean = df.where(D.keys_present(keys))
-    pos = clean.select(F.explode(F.array(*_positions(keys, num_hashes, num_bits))).alias("_p"))
-    return pos.groupBy(F.bitmap_bucket_number("_p").alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("_p")).alias("bitmap")
-    )
+    bits = clean.select(_block(keys, blocks).alias("block"), F.explode(F.array(*_bits(keys, num_hashes))).alias("_bit"))
+    return bits.groupBy("block").agg(F.bitmap_construct_agg("_bit").alias("bitmap"))
 
 
 def _bit_is_set(bitmap: Column, bit: Column) -> Column:
@@ -105,31 +113,21 @@ def absent_keys_bloom(
     expected_keys: int,
     bits_per_key: int = 16,
     num_hashes: int = 8,
-    max_filter_bytes: int = 64 << 20,
 ) -> DataFrame:
     """Distinct source keys certainly absent from the target.
 
     A key is reported only when one of its filter bits is unset, so every
     report is correct; a false positive of the filter only hides a key (with
-    16 bits per key and 8 hashes, about 0.05% of absent keys).
+    16 bits per key and 8 hashes, about 0.1% of absent keys).
 
-    The filter is sized from ``expected_keys`` (the target's distinct keys,
-    e.g. from :func:`approx_key_count`).  When it fits in
-    ``max_filter_bytes`` it is broadcast and each source row is tested
-    map-side, one broadcast lookup per hash, with no shuffle of the source;
-    beyond that bound the exact anti join runs instead.
+    ``expected_keys`` (the target's distinct keys, e.g. from
+    :func:`approx_key_count`) sets the number of 4 KiB blocks.  All bits of a
+    key lie in one block, so one join on the block's number tests it, at any
+    size; Spark broadcasts the blocks while they are small.
     """
     keys = D.check_keys(keys)
-    num_bits = max(BITMAP_BUCKET_BITS, int(math.ceil(max(expected_keys, 1) * bits_per_key / BITMAP_BUCKET_BITS)) * BITMAP_BUCKET_BITS)
-    if num_bits // 8 > max_filter_bytes:
-        return D.rows_to_delete(target, source, keys)
-    bf = F.broadcast(bloom_filter(target, keys, num_bits, num_hashes))
-    probe = source.where(D.keys_present(keys)).select(*cols(keys))
-    tests = []
-    for i, p in enumerate(_positions(keys, num_hashes, num_bits)):
-        probe = probe.withColumn(f"_p{i}", p)
-        side = bf.select(F.col("bucket").alias(f"_b{i}"), F.col("bitmap").alias(f"_m{i}"))
-        probe = probe.join(side, F.bitmap_bucket_number(F.col(f"_p{i}")) == F.col(f"_b{i}"), "left")
-        tests.append(_bit_is_set(F.col(f"_m{i}"), F.bitmap_bit_position(F.col(f"_p{i}"))))
-    all_set = reduce(lambda a, b: a & b, tests)
-    return probe.where(~all_set).select(*cols(keys)).distinct()
+    blocks = max(1, math.ceil(expected_keys * bits_per_key / BITMAP_BUCKET_BITS))
+    probe = source.where(D.keys_present(keys)).select(*cols(keys)).distinct().withColumn("_block", _block(keys, blocks))
+    filled = bloom_filter(target, keys, blocks, num_hashes).withColumnRenamed("block", "_block")
+    all_set = reduce(lambda a, b: a & b, [_bit_is_set(F.col("bitmap"), bit) for bit in _bits(keys, num_hashes)])
+    return probe.join(filled, "_block", "left").where(~all_set).select(*cols(keys))

@@ -222,9 +222,9 @@ def sync_script(
 
     Steps: check every source table's columns against the target (fails
     naming the first missing column or differing type) before any job
-    starts; write a report of key violations (``<out_dir>/key_violations``)
-    alongside the diffs; write each table's part unless a valid completion
-    marker says it is done.  Tables named in ``skip`` are known to be in sync
+    starts; write a report of key violations (``<out_dir>/key_violations``),
+    again whenever the inputs have changed; then write each table's part unless
+    a valid completion marker says it is done.  Tables named in ``skip`` are known to be in sync
     and contribute no statements.  Up to ``parallelism`` tables (default:
     all) are diffed at once as concurrent Spark jobs; each table's part and
     marker are independent, so the order they finish in does not matter.  Finally the script text is written under
@@ -233,23 +233,22 @@ def sync_script(
     for p in pairs:
         D.align(p.source, p.target, p.keys)
 
+    prints = [input_fingerprint(spark, p.source, p.target) + f"|batch={batch_size}" for p in pairs]
+    reported = f"{out_dir}/key_violations/_done-{hashlib.sha256('|'.join(prints).encode()).hexdigest()[:24]}.json"
+    if read_marker(spark, reported) is None:
+        report_key_violations(pairs, out_dir)
+        write_marker(spark, reported, {"tables": [p.name for p in pairs]})
+
     def build(idx: int, p: TablePair) -> tuple[int, TablePair, dict | None]:
         if p.name in skip:
             return idx, p, None
-        fp = input_fingerprint(spark, p.source, p.target) + f"|batch={batch_size}"
-        marker = read_marker(spark, _done_marker(_part_dir(out_dir, idx, p.name), fp))
+        marker = read_marker(spark, _done_marker(_part_dir(out_dir, idx, p.name), prints[idx]))
         if marker is None:
-            marker = write_table_part(p, out_dir, idx, batch_size, fp)
+            marker = write_table_part(p, out_dir, idx, batch_size, prints[idx])
         return idx, p, marker
 
-    workers = max(1, min(parallelism or len(pairs), len(pairs)))
-    with ThreadPoolExecutor(max_workers=workers + 1) as pool:
-        report = None
-        if not path_exists(spark, f"{out_dir}/key_violations"):
-            report = pool.submit(report_key_violations, pairs, out_dir)
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism or len(pairs), len(pairs)))) as pool:
         parts = list(pool.map(lambda ip: build(*ip), enumerate(pairs)))
-        if report is not None:
-            report.result()
 
     script = assemble_script(spark, parts, target_database)
     if write_text:

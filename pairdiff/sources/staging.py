@@ -23,18 +23,20 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-class NoWorkDirError(RuntimeError):
-    """The session names no checkpoint folder."""
-
-
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder from ``spark.checkpoint.dir`` (or the context's checkpoint dir)."""
+    """The shared folder for intermediate results, the same in every run.
+
+    It is the one that ``spark.checkpoint.dir`` names, else a folder in the
+    session's warehouse, which a cluster's executors share too.
+    """
     path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise NoWorkDirError("set spark.checkpoint.dir to a folder on shared storage")
-    return path.rstrip("/")
+    return path.rstrip("/") if path else f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/work"
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and without relative parts."""
+    p, fs = _hadoop(spark, path)
+    return fs.makeQualified(p).toString()
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:

@@ -57,9 +57,19 @@ def stream_key_state(
 def stream_table_diff(spark: SparkSession, stream: DataFrame, target: DataFrame, keys: Sequence[str], out_dir: str) -> DataFrame:
     """Diff a streamed source against a static target; the final change set is written as a table.
 
+    Each micro-batch only commits its rows to files, so the stream keeps no
+    state however many keys there are; the diff runs on the committed rows.
     Target keys never seen in the stream come out as deletes.
     """
-    source = stream_key_state(spark, stream, keys, out_dir)
+    committed = (
+        stream.writeStream.format("parquet")
+        .option("path", f"{out_dir}/rows")
+        .option("checkpointLocation", f"{out_dir}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    committed.awaitTermination()
+    source = spark.read.schema(stream.schema).parquet(f"{out_dir}/rows")
     changes = D.compare(source, target, keys)
     path = publish(spark, changes, f"{out_dir}/changes")
     return spark.read.parquet(path)
@@ -209,7 +219,10 @@ def stream_distinct_rows(spark: SparkSession, stream: DataFrame, out_dir: str) -
 
 def stream_rows_per_hour(spark: SparkSession, stream: DataFrame, time_col: str, out_dir: str) -> DataFrame:
     """Distinct rows per hour of ``time_col``; late rows count in their own hour, none are dropped."""
-    hour = F.date_trunc("hour", F.col(time_col)).cast("timestamp_ntz")
+    time = F.col(time_col).cast("timestamp_ntz")
+    # Built from its parts: truncating would go through the session's time zone.
+    zero = F.lit(0)
+    hour = F.make_timestamp_ntz(F.year(time), F.month(time), F.dayofmonth(time), F.hour(time), zero, zero)
     distinct = _with_row_digest(stream).select(hour.alias("hour_start"), "_fp").dropDuplicates(["hour_start", "_fp"])
     agg = distinct.groupBy("hour_start").agg(F.count(F.lit(1)).alias("rows"))
     schema = T.StructType([T.StructField("hour_start", T.TimestampNTZType()), T.StructField("rows", T.LongType())])

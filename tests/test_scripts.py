@@ -26,7 +26,7 @@ def test_script_order_and_frame(spark, sf001):
     assert [r[0] for r in rows] == list(range(1, len(rows) + 1))
     assert [r[3] for r in rows[:3]] == [
         "SET @OLD_FOREIGN_KEY_CHECKS=@@FOREIGN_KEY_CHECKS, FOREIGN_KEY_CHECKS=0;",
-        "USE `exportpdb_live`;",
+        "USE `guide_live`;",
         "BEGIN;",
     ]
     assert [r[3] for r in rows[-2:]] == ["COMMIT;", "SET FOREIGN_KEY_CHECKS=@OLD_FOREIGN_KEY_CHECKS;"]
