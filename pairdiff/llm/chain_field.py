@@ -83,7 +83,7 @@ def viterbi(scores: Sequence[float], moves: np.ndarray) -> list[bool]:
             zero, one = max(zero + stay, one + leave), max(zero + enter, one + keep)
             back.append(from_zero)
         one += s
-    labels = [one > zero] if len(scores) else []
+    labels = [bool(one > zero)] if len(scores) else []
     for from_zero in reversed(back):
         labels.append(not from_zero[labels[-1]])
     return labels[::-1]

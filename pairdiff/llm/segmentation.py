@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from pairdiff.llm.text_batches import slices
+from pairdiff.llm.text_batches import WORD_SLICE_BYTES, slices
 
 CHUNK = re.compile(r" *[^ \n]+| +|\n")
 SPACE = "▁"
@@ -226,7 +226,7 @@ def segment(docs: DataFrame, model: bytes, n: int = 2) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(shared.value)
-        for batch in slices(batches):
+        for batch in slices(batches, most=WORD_SLICE_BYTES):
             yield _segment_batch(vocabulary, batch, n)
 
     return docs.select("doc_id", "text").mapInArrow(

@@ -15,12 +15,16 @@ import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
 SLICE_BYTES = 1 << 24
+#: For work that holds every word of a slice as an object of its own.
+WORD_SLICE_BYTES = 1 << 22
 
 
-def slices(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches so that each piece holds about 16 MB of text, or one longer row."""
+def slices(
+    batches: Iterable[pa.RecordBatch], text: str = "text", most: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches so that each piece holds about ``most`` bytes of text, or one longer row."""
     for batch in batches:
-        piece = np.cumsum(pc.binary_length(batch.column(text)).fill_null(0).to_numpy(zero_copy_only=False)) // SLICE_BYTES
+        piece = np.cumsum(pc.binary_length(batch.column(text)).fill_null(0).to_numpy(zero_copy_only=False)) // most
         starts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), batch.num_rows]
         for a, b in zip(starts, starts[1:]):
             if b > a:

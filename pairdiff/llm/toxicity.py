@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from pairdiff.llm.chain_field import first_of_each, fit, marginals
-from pairdiff.llm.text_batches import slices
+from pairdiff.llm.text_batches import WORD_SLICE_BYTES, slices
 
 WORD = re.compile(r"\w+")
 PREFIXES = (4, 5, 6)
@@ -32,7 +32,7 @@ PREFIXES = (4, 5, 6)
 SIGNIFICANT = 28.0
 SAMPLE_DOCS = 4000
 SAMPLE_CHARS = 8_000_000
-MOST_WORDS = 300_000
+MOST_WORDS = 200_000
 
 
 class Model(NamedTuple):
@@ -163,7 +163,7 @@ def without_toxic(docs: DataFrame, model: Model) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, float] = {}
-        for batch in slices(batches):
+        for batch in slices(batches, most=WORD_SLICE_BYTES):
             score = _scores(shared.value, batch.column("text").to_pylist(), known)[0]
             yield batch.filter(pa.array(score < 0.5))
 
@@ -190,7 +190,7 @@ def toxicity_scores(docs: DataFrame, model: Model) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, known = shared.value, {}
-        for batch in slices(batches):
+        for batch in slices(batches, most=WORD_SLICE_BYTES):
             texts = [x or "" for x in batch.column("text").to_pylist()]
             score, p, sizes = _scores(model, texts, known)
             ends = np.cumsum(sizes)
