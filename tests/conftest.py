@@ -19,9 +19,6 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
-        # The setting cannot change on a running session; the context's folder serves instead.
-        session.sparkContext.setCheckpointDir(os.path.join(scratch, "work"))
     yield session
 
 
