@@ -11,50 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairdiff.functions.hashing import ROW_NULL_SENTINEL, exact_fingerprint, key_hash, row_fingerprint
+from pairdiff.functions.hashing import ROW_NULL_SENTINEL, exact_fingerprint, row_fingerprint
 from pairdiff.functions.names import col, cols
 from pairdiff.functions.text import text_form
 from pairdiff.operators import diff as D
 
 
-def with_key_hash(
-    df: DataFrame, keys: Sequence[str], algo: str = "md5", ordered: bool = False, name: str = "key_hash"
-) -> DataFrame:
-    """``df`` with a leading hash of its (possibly composite) key; sorted by it when ``ordered``."""
-    keys = D.check_keys(keys)
-    out = df.select(key_hash(df, keys, algo).alias(name), *cols(df.columns))
-    return out.orderBy(name) if ordered else out
-
-
-def with_row_fingerprint(
-    df: DataFrame,
-    columns: Sequence[str] | None = None,
-    algo: str = "sha1",
-    sep: str = "-",
-    nulls: str = "skip",
-    name: str = "fingerprint",
-) -> DataFrame:
-    """``df`` with a whole-row hash.
-
-    ``nulls``: ``skip`` (a null is left out with its separator, so moved
-    nulls collide), ``sentinel`` (each null written as ``#~NULL~#``),
-    ``bitmap`` (a trailing null flag per column) or ``exact`` (injective
-    encoding, SHA-256 unless ``algo`` says otherwise).
-    """
-    columns = list(columns or df.columns)
-    if nulls == "skip":
-        fp = row_fingerprint(df, columns, algo, sep)
-    elif nulls == "sentinel":
-        fp = row_fingerprint(df, columns, algo, sep, null_text=ROW_NULL_SENTINEL)
-    elif nulls == "bitmap":
-        fp = row_fingerprint(df, columns, algo, sep, bitmap_cols=columns)
-    elif nulls == "exact":
-        fp = exact_fingerprint(df, columns, algo if algo != "sha1" else "sha256")
-    else:
-        raise ValueError(f"unknown null handling {nulls!r}")
-    return df.withColumn(name, fp)
-
-
 def row_inspect(
     df: DataFrame, predicate: Column, plain_cols: Sequence[str], sentinel_cols: Sequence[str], sep: str = "-"
 ) -> DataFrame:

@@ -46,7 +46,7 @@ from pyspark.sql import types as T
 from pairdiff.functions.literals import quote_ident
 from pairdiff.operators import diff as D
 from pairdiff.operators.statements import DEFAULT_BATCH, table_statements
-from pairdiff.sources.staging import _hadoop, fresh_name, path_exists, publish, read_marker, write_marker
+from pairdiff.sources.staging import _hadoop, fresh_name, publish, read_marker, write_marker
 
 
 # Bump when the statement format changes, so resumed runs redo old parts.

@@ -61,11 +61,6 @@ def _hadoop(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _hadoop(spark, path)
-    return bool(fs.exists(p))
-
-
 def write_marker(spark: SparkSession, path: str, payload: dict) -> None:
     """Write a JSON marker file at ``path`` atomically: written aside, then renamed into place.
 

@@ -46,14 +46,6 @@ def rows_from_state(state: DataFrame, keys: Sequence[str], columns: Sequence[str
     return lo.unionByName(hi).distinct().select(*columns)
 
 
-def stream_key_state(
-    spark: SparkSession, stream: DataFrame, keys: Sequence[str], out_dir: str, after=None
-) -> DataFrame:
-    agg, schema = key_state(stream, keys)
-    run_to_end(agg, f"{out_dir}/updates", f"{out_dir}/checkpoint", "update", after)
-    return rows_from_state(latest_state(spark, f"{out_dir}/updates", keys, schema), keys, stream.columns)
-
-
 def stream_table_diff(spark: SparkSession, stream: DataFrame, target: DataFrame, keys: Sequence[str], out_dir: str) -> DataFrame:
     """Diff a streamed source against a static target; the final change set is written as a table.
 
