@@ -25,7 +25,7 @@ def slots_to_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """
 
     def changed(e: C.Entity) -> DataFrame:
-        return D.compare(*C.pair(spark, data_dir, e), e.keys, include_identical=False).select(*e.keys)
+        return D.classify(*C.pair(spark, data_dir, e), e.keys).where(F.col("op") != D.IDENTICAL).select(*e.keys)
 
     people = changed(C.PERSON).withColumnRenamed("nid", "npersonid")
     credits = C.source(spark, data_dir, C.SCHEDULE_PERSON).select("nscheduleid", "npersonid").distinct()

@@ -134,19 +134,16 @@ def keyword_keyless_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.keyless_diff(s, t)
 
 
-def schedule_changes(spark: SparkSession, data_dir: str, include_conflicts: bool = False) -> DataFrame:
-    s, t = C.pair(spark, data_dir, C.SCHEDULE)
-    return D.compare(s, t, C.SCHEDULE.keys, include_conflicts=include_conflicts)
-
-
 def schedule_diff_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.diff_counts(schedule_changes(spark, data_dir, include_conflicts=True)).select(
+    s, t = C.pair(spark, data_dir, C.SCHEDULE)
+    return D.diff_counts(D.classify(s, t, C.SCHEDULE.keys, include_conflicts=True)).select(
         "identical", "updated", "inserted", "deleted", "conflicted"
     )
 
 
 def schedule_changes_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
-    ch = schedule_changes(spark, data_dir)
+    s, t = C.pair(spark, data_dir, C.SCHEDULE)
+    ch = D.classify(s, t, C.SCHEDULE.keys, carry=["nchannelid"])
     channel = F.when(F.col("op") == D.DELETE, F.col("tgt.nchannelid")).otherwise(F.col("src.nchannelid"))
     return D.diff_counts(ch, [channel.alias("nchannelid")]).select(
         "nchannelid", "inserted", "deleted", "updated", "identical"
@@ -154,7 +151,8 @@ def schedule_changes_by_channel(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def schedule_changes_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    ch = schedule_changes(spark, data_dir).where(F.col("op").isin(*D.CHANGE_OPS))
+    s, t = C.pair(spark, data_dir, C.SCHEDULE)
+    ch = D.classify(s, t, C.SCHEDULE.keys, carry=["dtstart"]).where(F.col("op").isin(*D.CHANGE_OPS))
     start = F.when(F.col("op") == D.DELETE, F.col("tgt.dtstart")).otherwise(F.col("src.dtstart"))
     return D.diff_counts(ch, [F.to_date(start).alias("day")]).select("day", "inserted", "deleted", "updated")
 
@@ -166,7 +164,7 @@ def credit_changes_by_person(spark: SparkSession, data_dir: str) -> DataFrame:
     on a tenth of all credits is summed on every executor before the shuffle.
     """
     s, t = C.pair(spark, data_dir, C.SCHEDULE_PERSON)
-    ch = D.compare(s, t, C.SCHEDULE_PERSON.keys, include_identical=False)
+    ch = D.classify(s, t, C.SCHEDULE_PERSON.keys).where(F.col("op") != D.IDENTICAL)
     return ch.groupBy("npersonid").agg(
         F.count_if(F.col("op") == D.INSERT).alias("added"),
         F.count_if(F.col("op") == D.DELETE).alias("removed"),
@@ -239,7 +237,7 @@ def person_change_density(spark: SparkSession, data_dir: str) -> DataFrame:
     from pairdiff.operators.checksums import bucket_label
 
     s, t = C.pair(spark, data_dir, C.PERSON)
-    ch = D.compare(s, t, C.PERSON.keys)
+    ch = D.classify(s, t, C.PERSON.keys)
     return D.diff_counts(ch, [bucket_label(F.col("nid"), 12, 7).alias("bucket")]).select(
         "bucket", "inserted", "deleted", "updated", "identical"
     )

@@ -1,15 +1,17 @@
 """Keyed and keyless comparison of a source and a target table.
 
-The central operator is :func:`compare`.  It classifies every key of either
-side as ``insert`` (source only), ``delete`` (target only), ``update`` (both,
+:func:`compare` gives whole rows, :func:`table_diff` and :func:`classify` only
+say what happened to each key.  All of them classify every key of either side as ``insert`` (source only), ``delete`` (target only), ``update`` (both,
 some column differs), ``identical`` (both, equal) or ``conflict`` (a side
 holds two or more different rows for the key).
 
 Plan shape, per side: one ``groupBy(keys)`` with ``min`` and ``max`` of the
-row as a struct.  The aggregate runs partially on every executor before the
+row - as a struct where whole rows are asked for, else of fixed-width numbers:
+texts are replaced by two 64-bit hashes with different seeds before anything
+is grouped, so no text is sorted or shuffled.  The aggregate runs partially on every executor before the
 shuffle, so exact repeated rows - however many copies of one hot row - are
 collapsed before they move; ``min <=> max`` tells a clean key from a
-conflicting one exactly (struct equality is null-safe field by field).  Both
+conflicting one.  Both
 aggregates come out hash-partitioned on the key, so the full outer join that
 follows needs no further exchange: one shuffle per side in total.
 
@@ -196,22 +198,117 @@ def compare_aligned(a: Aligned, include_conflicts: bool = False, include_identic
     return out
 
 
+def _text_hashes(columns: Sequence[Column]) -> list[Column]:
+    """Two hashes with different seeds; together two unequal inputs agree once in 2^128."""
+    return [F.xxhash64(F.lit(seed), *columns) for seed in (0, 1)]
+
+
+def _null_flags(names: Sequence[str]) -> list[Column]:
+    """Which columns are null, one bit each, 60 columns a number."""
+    flags = [F.when(col(n).isNull(), F.lit(1 << i % 60)).otherwise(F.lit(0)).cast("bigint") for i, n in enumerate(names)]
+    return [reduce(lambda x, y: x + y, flags[i : i + 60]) for i in range(0, len(flags), 60)]
+
+
+def _join_images(a: Aligned, images: Sequence[Column], carry: Sequence[str] = ()) -> tuple[DataFrame, Column]:
+    """One row per non-null key of either side with its images, and the key's ``op``.
+
+    ``images`` are expressions over a row that differ when rows do; a key whose
+    smallest and largest image differ has different rows, a conflict.  The
+    result has the columns ``s_0``, ``s_1``, ... and ``t_0``, ... in the order of
+    ``images``, then ``s_<name>`` and ``t_<name>`` for the columns to carry.
+    """
+    labels = [str(i) for i in range(len(images))]
+
+    def side(df: DataFrame, tag: str) -> DataFrame:
+        rows = df.where(keys_present(a.keys)).select(
+            *cols(a.keys),
+            *[image.alias(f"_image_{i}") for i, image in zip(labels, images)],
+            *[col(c).alias(f"_carry_{c}") for c in carry],
+        )
+        per_key = rows.groupBy(*cols(a.keys)).agg(
+            F.lit(True).alias(f"{tag}_in"),
+            *[F.min(f"_image_{i}").alias(f"{tag}_{i}") for i in labels],
+            *[F.max(f"_image_{i}").alias(f"_high_{i}") for i in labels],
+            *[F.min(col(f"_carry_{c}")).alias(f"{tag}_{c}") for c in carry],
+        )
+        torn = reduce(lambda x, y: x | y, [~F.col(f"{tag}_{i}").eqNullSafe(F.col(f"_high_{i}")) for i in labels], F.lit(False))
+        return per_key.withColumn(f"{tag}_torn", torn).drop(*[f"_high_{i}" for i in labels])
+
+    both = side(a.source, "s").join(side(a.target, "t"), list(a.keys), "full_outer")
+    differs = reduce(lambda x, y: x | y, [~F.col(f"s_{i}").eqNullSafe(F.col(f"t_{i}")) for i in labels], F.lit(False))
+    op = (
+        F.when(F.coalesce("s_torn", F.lit(False)) | F.coalesce("t_torn", F.lit(False)), F.lit(CONFLICT))
+        .when(F.col("t_in").isNull(), F.lit(INSERT))
+        .when(F.col("s_in").isNull(), F.lit(DELETE))
+        .when(differs, F.lit(UPDATE))
+        .otherwise(F.lit(IDENTICAL))
+    )
+    return both, op
+
+
+def _is_text(dtype: T.DataType) -> bool:
+    return isinstance(dtype, (T.StringType, T.BinaryType))
+
+
+def _is_nested(dtype: T.DataType) -> bool:
+    return isinstance(dtype, (T.ArrayType, T.StructType))
+
+
+def classify(
+    source: DataFrame,
+    target: DataFrame,
+    keys: Sequence[str],
+    include_conflicts: bool = False,
+    carry: Sequence[str] = (),
+) -> DataFrame:
+    """Key columns and ``op`` of every key, from one 128-bit digest a row.
+
+    ``carry`` names value columns to return too, as the structs ``src`` and
+    ``tgt``; those of conflicting keys hold the smallest value of each column.
+    Nested values are compared as they are, since hashes skip nulls inside them.
+    """
+    a = align(source, target, check_keys(keys))
+    nested = [v for v in a.values if _is_nested(a.types[v])]
+    plain = [v for v in a.values if v not in nested]
+    images = [*_text_hashes([*cols(plain), *_null_flags(a.values)]), *cols(nested)] if a.values else []
+    both, op = _join_images(a, images, carry)
+    sides = [F.struct(*[col(f"{t}_{c}").alias(c) for c in carry]).alias(n) for t, n in (("s", "src"), ("t", "tgt")) if carry]
+    out = both.select(*cols(a.keys), op.alias("op"), *sides)
+    return out if include_conflicts else out.where(F.col("op") != CONFLICT)
+
+
 def table_diff(
     source: DataFrame,
     target: DataFrame,
     keys: Sequence[str],
     include_identical: bool = True,
 ) -> DataFrame:
-    """Key columns, ``op`` and ``changed`` for every non-conflicting key."""
-    keys = check_keys(keys)
-    changes = compare(source, target, keys, include_identical=include_identical)
-    return changes.select(*cols(keys), "op", "changed")
+    """Key columns, ``op`` and ``changed`` for every non-conflicting key.
+
+    Texts are compared by a 128-bit digest each, all other values as they are.
+    """
+    a = align(source, target, check_keys(keys))
+    images: list[Column] = []
+    places: dict[str, list[int]] = {}
+    for v in a.values:
+        own = [F.when(col(v).isNotNull(), h) for h in _text_hashes([col(v)])] if _is_text(a.types[v]) else [col(v)]
+        places[v] = list(range(len(images), len(images) + len(own)))
+        images += own
+    both, op = _join_images(a, images + _null_flags(a.values))
+    changed = [
+        F.when(reduce(lambda x, y: x | y, [~F.col(f"s_{i}").eqNullSafe(F.col(f"t_{i}")) for i in at]), F.lit(v))
+        for v, at in places.items()
+    ]
+    none = F.array().cast("array<string>")
+    names = F.array_compact(F.array(*changed)) if changed else none
+    out = both.select(*cols(a.keys), op.alias("op"), F.when(op == UPDATE, names).otherwise(none).alias("changed"))
+    return out.where(F.col("op") != CONFLICT if include_identical else ~F.col("op").isin(CONFLICT, IDENTICAL))
 
 
 def conflict_keys(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keys that hold two or more different rows on either side."""
     keys = check_keys(keys)
-    return compare(source, target, keys, include_conflicts=True).where(F.col("op") == CONFLICT).select(*cols(keys))
+    return classify(source, target, keys, include_conflicts=True).where(F.col("op") == CONFLICT).select(*cols(keys))
 
 
 def _target_keys(a: Aligned) -> DataFrame:

@@ -66,7 +66,7 @@ def estimate_changes(
     keys = D.check_keys(keys)
     cut = int(round(fraction * SAMPLE_RESOLUTION))
     scale = SAMPLE_RESOLUTION / cut
-    ch = D.compare(
+    ch = D.classify(
         key_sample(source, keys, fraction, seed), key_sample(target, keys, fraction, seed), keys, include_conflicts=True
     )
     c = D.diff_counts(ch)

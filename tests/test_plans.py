@@ -71,7 +71,16 @@ def test_diff_of_bucketed_copies_needs_no_shuffle(spark, sf001):
 
 def test_copies_collapse_before_the_shuffle(spark, sf001):
     plan = executed_plan(keyed.person_table_diff(spark, sf001))
-    assert plan.count("partial_min") == 2
+    partial = [line for line in plan.split("\n") if "partial_min" in line]
+    assert len(partial) == 2 and all("HashAggregate" in line for line in partial)
+
+
+@pytest.mark.parametrize("job", [keyed.person_table_diff, keyed.schedule_diff_summary, keyed.person_change_density])
+def test_diffs_without_rows_neither_sort_nor_shuffle_texts(spark, sf001, job):
+    plan = executed_plan(job(spark, sf001))
+    assert "SortAggregate" not in plan and "ObjectHashAggregate" not in plan
+    grouped = [line for line in plan.split("\n") if "HashAggregate" in line]
+    assert not any("strname" in line or "strdescription" in line for line in grouped)
 
 
 def test_drilldown_result_reads_only_the_narrow_digests(spark, sf001):
