@@ -5,8 +5,9 @@ A *location* is where one copy of the database lives.  It can be
 * a directory holding one Parquet file or folder per table
   (``<dir>/<table>.parquet``, or ``<dir>/<table>`` when that exists);
 * ``catalog:<namespace>`` for tables registered in the Spark catalog;
-* a ``jdbc:`` URL, read with Spark's JDBC source (partitioned when a
-  numeric partition column is given).
+* a ``jdbc:`` URL, read with Spark's JDBC source and the options given:
+  ``user``, ``password``, ``driver``, ``fetchsize`` and, to read large tables in
+  parallel, ``partitionColumn``, ``lowerBound``, ``upperBound`` and ``numPartitions``.
 
 Reads are lazy: selecting columns and filtering afterwards lets Catalyst
 push both into the Parquet scan (``ReadSchema`` / ``PushedFilters``).
@@ -54,28 +55,6 @@ def read_table(
     return spark.read.parquet(table_path(location, table))
 
 
-def read_jdbc_partitioned(
-    spark: SparkSession,
-    url: str,
-    table: str,
-    partition_column: str,
-    lower_bound: int,
-    upper_bound: int,
-    num_partitions: int,
-    properties: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """Read a JDBC table in ``num_partitions`` parallel range queries on a numeric key."""
-    return spark.read.jdbc(
-        url,
-        table,
-        column=partition_column,
-        lowerBound=lower_bound,
-        upperBound=upper_bound,
-        numPartitions=num_partitions,
-        properties=dict(properties or {}),
-    )
-
-
 def resolve_columns(df: DataFrame, columns: Sequence[str], table: str = "table") -> list[str]:
     """Map requested names to the frame's names, case-insensitively; fail naming any missing one."""
     by_lower = {c.lower(): c for c in df.columns}
@@ -96,13 +75,16 @@ def table_scan(
     location: str,
     table: str,
     columns: Sequence[str] | None = None,
+    jdbc_options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Read one side's table in full with an explicit column list.
 
     Column names match case-insensitively; a listed column that the table
     lacks fails at once, naming it.  Rows, repeats and values are unchanged.
+    ``jdbc_options`` apply to ``jdbc:`` locations; without a partition column
+    one task reads the whole table.
     """
-    df = read_table(spark, location, table)
+    df = read_table(spark, location, table, jdbc_options)
     if columns is None:
         return df
     return select_columns(df, columns, table)

@@ -1,12 +1,15 @@
 """Approximate jobs stay within their stated error bounds; the Bloom filter never reports a present key."""
 
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairdiff.jobs import catalog as C
 from pairdiff.jobs import estimates
 from pairdiff.jobs.keyed import schedule_diff_summary
 from pairdiff.operators import diff as D
-from pairdiff.operators.sketches import absent_keys_bloom
+from pairdiff.operators.sketches import absent_keys_bloom, key_sample
 
 
 def test_approx_key_count_within_five_percent(spark, sf001):
@@ -25,6 +28,17 @@ def test_estimated_change_counts_within_bounds(spark, sf001):
     assert est["sample_keys"] > 0
 
 
+def test_change_estimates_stay_within_bounds_for_sixty_samples(spark, sf001):
+    s, t = C.pair(spark, sf001, C.SCHEDULE)
+    changes = D.classify(s, t, C.SCHEDULE.keys, include_conflicts=True).cache()
+    exact = D.diff_counts(changes).first()
+    samples = [D.diff_counts(key_sample(changes, C.SCHEDULE.keys, 0.7, seed)) for seed in range(60)]
+    for sample in reduce(DataFrame.unionAll, samples).collect():
+        for count in ("inserted", "deleted", "updated"):
+            assert abs(sample[count] / 0.7 - exact[count]) <= max(0.1 * exact[count], 50)
+    changes.unpersist()
+
+
 def test_bloom_reports_only_absent_keys_and_almost_all_of_them(spark, sf001):
     s, t = C.pair(spark, sf001, C.PERSON)
     got = {r["nid"] for r in estimates.person_bloom_absent_keys(spark, sf001).collect()}
