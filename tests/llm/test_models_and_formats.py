@@ -5,8 +5,9 @@ import os
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from pairdiff.llm import chain_field, chat_examples, page_text, segmentation, toxicity, warc
+from pairdiff.llm import chain_field, chat_examples, page_blocks, page_text, segmentation, toxicity, warc
 
 
 def test_marginals_and_best_labels_match_all_labelings():
@@ -48,6 +49,24 @@ def test_main_text_leaves_out_everything_around_it(spark):
     assert got == {1: "The & story A first paragraph that is long enough to read. And a second one.", 2: "", 3: ""}
 
 
+@pytest.mark.parametrize(
+    ("html", "texts"),
+    [
+        ('<p>One <svg viewBox="0 0 1 1"/> two</p><p>Three</p>', ["One two", "Three"]),
+        ("<div><svg><path d=M0></div><p>One</p><svg><style/><text>no</text></svg><p>Two</p>", ["One", "Two"]),
+        ("<div><button>no</div><p>One</p>", ["One"]),
+        ("<button>no<p>One<p>Two<button>no</button> three</p>", ["One", "Two three"]),
+        ("<p><a href=/><svg><path></a> One</p><select><option>no<p>Two</p>", ["One", "Two"]),
+        ("<button-group>One</button-group><select-menu>Two</select-menu><p>Three", ["OneTwo", "Three"]),
+        ("<title-bar>One</title-bar><p>Two", ["One", "Two"]),
+        ("<p>One <button><div>no</div><svg><title>no</title></svg>no</button> two<p>Three", ["One two", "Three"]),
+        ("<p>One<template><p>no</p><hr>no</template> two<script>no</script >", ["One two"]),
+    ],
+)
+def test_text_after_buttons_and_drawings_is_kept(html, texts):
+    assert [b.text for b in page_blocks.page_blocks(html)] == texts
+
+
 def test_archives_round_trip(spark, tmp_path):
     body = "<p>é " + "x" * 200
     rows = [(3, "http://a/ b", body), (1, None, body), (2, "u", "short"), (4, "u", "short"), (5, "u", None), (6, "u", body + "y")]
