@@ -25,6 +25,20 @@ class Rule(NamedTuple):
     least: int = 1
 
 
+# What may stand between the lines of a key: white space, also escaped, and marks of quotes, comments and code.
+_GAP = r"""(?:\\+[nrt]?|[\s"'`+,;.>|#*/]|-(?!-))*+"""
+_KEY_END = _GAP + r"-{5,}+END [A-Z ]*PRIVATE KEY-----"
+_LINE_END = r"""(?=[\x20\t"'`+,;|*]*+(?:[\r\n\\]|-----|\Z))"""
+#: A key with its header, fields such as DEK-Info, base64 lines and END line.  Without an END line it ends with
+#: the base64 text: long runs, then at most one short line
+#: before any blank one.  Repetition is possessive, so long keys need no stack.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    rf"(?:{_GAP}(?:Proc-Type|DEK-Info):\x20*+[A-Za-z0-9,-]++)*+"
+    rf"(?:(?:{_GAP}(?:[A-Za-z0-9+/=]{{20,}}+|[A-Za-z0-9+/=]++{_LINE_END}))*+{_KEY_END}"
+    rf"|(?:{_GAP}[A-Za-z0-9+/=]{{20,}}+)++(?:(?!\s*?\n\s*?\n){_GAP}[A-Za-z0-9+/=]++{_LINE_END})?+)?+"
+)
+
 BASE_RULES = (
     Rule(
         "assign",
@@ -37,7 +51,7 @@ BASE_RULES = (
     Rule("hex", r"[0-9a-f]{24,}", least=24),
 )
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("google", r"AIza[A-Za-z0-9_-]{35}"),
