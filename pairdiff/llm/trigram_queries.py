@@ -8,6 +8,7 @@ a lower-cased text whatever case the pattern accepts.
 
 from __future__ import annotations
 
+from itertools import product
 from re import _constants as op
 from re import _parser
 
@@ -29,7 +30,7 @@ def _alternatives(parsed) -> list[str]:
         elif kind in (op.MAX_REPEAT, op.MIN_REPEAT) and arg[:2] == (0, 1):
             options = ["", *_alternatives(arg[2])]
         elif kind in (op.MAX_REPEAT, op.MIN_REPEAT) and arg[0] >= 1:
-            options = [x * min(arg[0], 3) + GAP * (arg[1] != arg[0] or arg[0] > 3) for x in _alternatives(arg[2])]
+            options = _repeated(_alternatives(arg[2]), arg[0], exact=arg[0] == arg[1])
         elif kind is op.IN and len(arg) <= SMALL_SET and all(x is op.LITERAL for x, _ in arg):
             options = [chr(x).lower() for _, x in arg]
         elif kind is op.AT:
@@ -41,6 +42,15 @@ def _alternatives(parsed) -> list[str]:
     return out
 
 
+def _repeated(options: list[str], least: int, exact: bool) -> list[str]:
+    """Every way to match ``least`` or more repetitions, each of which may take another of the options."""
+    times = min(least, 3)
+    while times > 1 and len(options) ** times > MOST_ALTERNATIVES:
+        times -= 1
+    more = GAP * (times < least or not exact)
+    return ["".join(x) + more for x in product(options, repeat=times)]
+
+
 def required_trigrams(pattern: str) -> list[frozenset[str]]:
     """Alternatives of mandatory trigrams; empty when some match needs none, so every text is a candidate."""
     found = {
