@@ -80,35 +80,47 @@ class Vocabulary:
         hit = self.keys[row] == keys[at]
         return at[hit], row[hit]
 
+    def _edges(self, chunk: str, end: int) -> Iterator[tuple[int, float, tuple[int, ...]]]:
+        """(start, score, ids) of every piece that ends there, the longest first."""
+        for start in range(max(0, end - self.longest), end):
+            if (piece := self.pieces.get(chunk[start:end])) is not None:
+                yield start, piece[0], (piece[1],)
+        if chunk[end - 1] not in self.pieces:
+            spelt = tuple(self.bytes[b] for b in chunk[end - 1].encode())
+            yield end - 1, self.byte_score * len(spelt), spelt
+
     def nbest(self, chunk: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
-        """The ``n`` best segmentations of a chunk as (score, ids): forward Viterbi, then backward A*."""
+        """The ``n`` best segmentations of a chunk as (score, ids): forward Viterbi, then backward A*.
+
+        Paths are ordered by what they lose against the best one, which is
+        exactly 0 along it.  Of equal paths the newest goes on, so each is
+        followed to its end at once, the first one as in ``viterbi``.  No
+        segmentation needs more than the ``n`` best ways from a place to the
+        end, so each place is left at most ``n`` times.
+        """
         size = len(chunk)
-        into: list[list[tuple[int, float, tuple[int, ...]]]] = [[]]
         best = [0.0]
         for end in range(1, size + 1):
-            edges = []
-            for start in range(max(0, end - self.longest), end):
-                if (piece := self.pieces.get(chunk[start:end])) is not None:
-                    edges.append((start, piece[0], (piece[1],)))
-            if chunk[end - 1] not in self.pieces:
-                spelt = tuple(self.bytes[b] for b in chunk[end - 1].encode())
-                edges.append((end - 1, self.byte_score * len(spelt), spelt))
-            into.append(edges)
-            best.append(max(best[start] + score for start, score, _ in edges))
+            best.append(max([best[start] + score for start, score, _ in self._edges(chunk, end)]))
         found, made = [], 0
-        agenda: list = [(-best[size], made, size, 0.0, None)]
+        left = [0] * (size + 1)
+        agenda: list = [(0.0, made, size, None)]
         while agenda and len(found) < n:
-            total, _, end, behind, path = heapq.heappop(agenda)
+            loss, _, end, path = heapq.heappop(agenda)
             if not end:
                 ids: list[int] = []
                 while path:
                     ids.extend(path[0])
                     path = path[1]
-                found.append((-total, tuple(ids)))
+                found.append((best[size] - loss, tuple(ids)))
+                continue
+            if left[end] == n:
                 continue
-            for start, score, piece in into[end]:
-                made += 1
-                heapq.heappush(agenda, (-(best[start] + score + behind), made, start, score + behind, (piece, path)))
+            left[end] += 1
+            for start, score, piece in self._edges(chunk, end):
+                if left[start] < n:
+                    made -= 1
+                    heapq.heappush(agenda, (loss + (best[end] - (best[start] + score)), made, start, (piece, path)))
         return found
 
     def viterbi(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

@@ -118,6 +118,15 @@ def test_best_segmentations_match_all_segmentations():
         assert np.isclose(score[k], best[0]) and (len(best) < 2 or np.isclose(lead[k], best[0] - best[1]))
 
 
+@pytest.mark.parametrize("run", ["." * 3001, "_" * 3001, "=" * 5003, " " * 2003])
+def test_long_runs_of_one_character_are_segmented(run):
+    words = segmentation.Vocabulary(segmentation.read_model())
+    (score,), (lead,), _, pieces = words.viterbi([run])
+    ways = words.nbest(run, 3)
+    assert len({ids for _, ids in ways}) == 3 and all(words.decode(ids) == run for _, ids in ways)
+    assert ways[0][1] == tuple(pieces) and np.allclose([ways[0][0], ways[0][0] - ways[1][0]], [score, lead])
+
+
 def test_segmentations_decode_to_the_text(spark):
     texts = [None, "", " ", "two  words\n\nand ▁ 日本 \U0001d11e", "w" * 5000, "a b " * 3000]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
