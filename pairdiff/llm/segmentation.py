@@ -30,6 +30,8 @@ CHUNK = re.compile(r" *[^ \n]+| +|\n")
 SPACE = "▁"
 BLOCK = 400_000
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
+#: Hashes start here; from 0, a leading NUL would leave them unchanged.
+START = np.uint64(0x243F6A8885A308D3)
 NONE = -1e30
 
 
@@ -152,7 +154,7 @@ class Vocabulary:
         came = np.zeros((width + 1, n), dtype=np.int16)
         piece = np.zeros((width + 1, n), dtype=np.int32)
         edges = []
-        key = np.zeros_like(letters)
+        key = np.full_like(letters, START)
         for length in range(1, min(width, self.longest) + 1):
             key = _mix(key[: width - length + 1], letters[length - 1 :])
             at, row = self.find(key.ravel())
@@ -201,7 +203,7 @@ def _mix(key, letter):
 
 
 def _hash(text: str) -> np.uint64:
-    key = np.zeros(1, dtype=np.uint64)
+    key = np.full(1, START)
     for c in text:
         key = _mix(key, np.uint64(ord(c)))
     return key[0]

@@ -110,7 +110,7 @@ def test_best_segmentations_match_all_segmentations():
                 for score, ids in ways(text[k:]):
                     yield score + piece[0], (piece[1], *ids)
 
-    chunks = [" tokens", "  a", "naïve", "\n", "x" * 9]
+    chunks = [" tokens", "  a", "naïve", "\n", "x" * 9, "\0the", "a\0\0b"]
     score, lead, _, _ = words.viterbi(chunks)
     for k, chunk in enumerate(chunks):
         best = sorted((s for s, _ in ways(chunk)), reverse=True)[:3]
