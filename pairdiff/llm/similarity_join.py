@@ -42,9 +42,10 @@ def _set_id(hashes: np.ndarray) -> int:
 
 
 def shingle_signatures(docs: DataFrame, size: int = 5) -> DataFrame:
-    """(doc_id, n_shingles, set_id): the size and 64-bit digest of each document's shingle set.
+    """(doc_id, text_id, n_shingles, set_id): the size and 64-bit digest of each document's shingle set.
 
     Documents with equal sets have equal digests; without words it is null.
+    ``text_id`` tells rows apart that share a doc_id.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,13 +54,15 @@ def shingle_signatures(docs: DataFrame, size: int = 5) -> DataFrame:
             yield pa.record_batch(
                 [
                     batch.column("doc_id"),
+                    batch.column("text_id"),
                     pa.array([len(x) for x in sets], pa.int64()),
                     pa.array([_set_id(x) if len(x) else None for x in sets], pa.int64()),
                 ],
-                names=["doc_id", "n_shingles", "set_id"],
+                names=["doc_id", "text_id", "n_shingles", "set_id"],
             )
 
-    return _lower_bytes(docs).mapInArrow(run, "doc_id bigint, n_shingles bigint, set_id bigint")
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_id"), F.col("text").cast("binary").alias("text"))
+    return rows.mapInArrow(run, "doc_id bigint, text_id bigint, n_shingles bigint, set_id bigint")
 
 
 def _runs(values: np.ndarray) -> np.ndarray:
@@ -211,16 +214,8 @@ def _open_pairs(postings: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def near_duplicate_groups(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFrame:
-    """(doc_id, n_shingles, component_id) for every row of ``docs`` (doc_id, text).
-
-    Texts are lower-cased in A-Z.  Two rows are linked when their sets of
-    ``size``-word shingles have a Jaccard similarity of ``percent`` / 100 or
-    more; ``component_id`` is the smallest doc_id reachable over links.  Rows
-    without words are linked with nothing.  Repeated rows stay, each with the
-    same result; a null doc_id never becomes a component_id unless the whole
-    component has none.  Shingles and sets are compared by 64-bit hashes.
-    """
+def _text_groups(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFrame:
+    """The rows of ``near_duplicate_groups``, with the xxhash64 of each text as ``text_id``."""
     spark = docs.sparkSession
     base = new_run_dir(spark, "similarity-join")
     signatures = stage(shingle_signatures(docs, size), f"{base}/signatures")
@@ -255,20 +250,34 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, size: int = 5) ->
     roots = members.groupBy("label").agg(F.min("first_doc").alias("component_id"))
     return (
         signatures.join(members.join(roots, "label").select("set_id", "component_id"), "set_id", "left")
-        .select("doc_id", "n_shingles", F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
+        .select("doc_id", "text_id", "n_shingles", F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
     )
 
 
+def near_duplicate_groups(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFrame:
+    """(doc_id, n_shingles, component_id) for every row of ``docs`` (doc_id, text).
+
+    Texts are lower-cased in A-Z.  Two rows are linked when their sets of
+    ``size``-word shingles have a Jaccard similarity of ``percent`` / 100 or
+    more; ``component_id`` is the smallest doc_id reachable over links.  Rows
+    without words are linked with nothing.  Repeated rows stay, each with the
+    same result; a null doc_id never becomes a component_id unless the whole
+    component has none.  Shingles and sets are compared by 64-bit hashes.
+    """
+    return _text_groups(docs, percent, size).drop("text_id")
+
+
 def without_copies(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFrame:
     """``docs`` with one row of each group of near copies: the one with the smallest doc_id.
 
     Rows without words are copies of nothing and stay, as do rows without a
     doc_id.  Of rows that repeat the same doc_id and text one stays.
     """
-    groups = near_duplicate_groups(docs, percent, size)
-    extra = groups.where("doc_id != component_id").select("doc_id").distinct()
+    groups = _text_groups(docs, percent, size).where("doc_id != component_id")
+    extra = groups.select(F.col("doc_id").alias("of_doc"), "text_id").distinct()
     repeated = docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id")
-    kept = docs.join(extra, "doc_id", "left_anti")
+    same_row = (docs["doc_id"] == extra["of_doc"]) & (F.xxhash64(docs["text"]) == extra["text_id"])
+    kept = docs.join(extra, same_row, "left_anti")
     once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates()
     return kept.join(repeated, "doc_id", "left_anti").unionByName(once)
 
