@@ -11,6 +11,7 @@ from pairdiff.functions.hashing import row_fingerprint
 from pairdiff.functions.literals import quote_ident
 from pairdiff.jobs import catalog as C
 from pairdiff.operators import checksums as K
+from pairdiff.operators.difference_sketch import row_changes
 from pairdiff.plans.database import union_all
 
 
@@ -182,3 +183,8 @@ def mysql_digest_parity(spark: SparkSession, data_dir: str) -> DataFrame:
             for name, df, text in rows
         ]
     )
+
+
+def credit_row_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credits that only one copy has, found by exchanging a sketch as large as the number of changes."""
+    return row_changes(*C.pair(spark, data_dir, C.SCHEDULE_PERSON), names=("new", "live"))
