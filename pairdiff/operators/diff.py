@@ -285,6 +285,28 @@ def classify(
     return out if include_conflicts else out.where(F.col("op") != CONFLICT)
 
 
+def content_digests(source: DataFrame, target: DataFrame, keys: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
+    """(key, op, h0, h1, carried) of every key that has one row a side: a digest of all columns but the key.
+
+    Digest and carried values are the source's, or the target's where only it
+    has the key.
+    """
+    a = align(source, target, check_keys(keys))
+    if not a.values:
+        raise ValueError("rows have no content besides their key")
+    if any(_is_nested(a.types[v]) for v in a.values):
+        raise SchemaMismatchError("nested columns have no digest")
+    both, op = _join_images(a, _text_hashes([*cols(a.values), *_null_flags(a.values)]), carry)
+
+    def held(name: str) -> Column:
+        return F.when(F.col("s_in"), F.col(f"s_{name}")).otherwise(F.col(f"t_{name}"))
+
+    carried = F.struct(*[held(c).alias(c) for c in carry]) if carry else F.lit(None)
+    return both.select(
+        F.struct(*cols(a.keys)).alias("key"), op.alias("op"), held("0").alias("h0"), held("1").alias("h1"), carried.alias("carried")
+    ).where(F.col("op") != CONFLICT)
+
+
 def table_diff(
     source: DataFrame,
     target: DataFrame,
