@@ -62,15 +62,23 @@ def leaf_budgets(
     """``leaves`` (tree columns, tokens) with ``budget``, the tokens to take from each leaf.
 
     ``shares`` gives nodes, named by their path, a share of their parent.
-    Siblings share a budget in proportion to weight, none above ``max_epochs``
-    times its tokens; what full ones leave is divided among the others.
+    Siblings share a budget in proportion to weight.  A leaf holds at most
+    ``max_epochs`` times its tokens, or nothing without weight, and a node what
+    its children hold; what full ones leave is divided among the others.
     """
-    given = None
-    for depth in range(1, len(tree) + 1):
+    levels: list[DataFrame] = []
+    for depth in range(len(tree), 0, -1):
         path = list(tree[:depth])
         nodes = leaves.groupBy(*path).agg(F.sum("tokens").alias("tokens")).where("tokens > 0")
-        nodes = nodes.withColumn("most", F.col("tokens") * float(max_epochs))
         nodes = nodes.withColumn("weight", _weight(path, shares or {}, smoothing))
+        if levels:
+            nodes = _join(nodes, levels[-1].groupBy(*path).agg(F.sum("most").alias("room")), path)
+        else:
+            nodes = nodes.withColumn("room", F.col("tokens") * float(max_epochs))
+        levels.append(nodes.withColumn("most", F.when(F.col("weight") > 0, F.col("room")).otherwise(0.0)).drop("room"))
+    given = None
+    for depth, nodes in enumerate(reversed(levels), start=1):
+        path = list(tree[:depth])
         nodes = nodes.withColumn("total", F.lit(float(budget))) if given is None else _join(nodes, given, path[:-1])
         siblings = Window.partitionBy(*path[:-1]) if depth > 1 else Window.partitionBy(F.lit(0))
         ratio = F.when(F.col("weight") > 0, F.col("most") / F.col("weight")).otherwise(F.lit(float("inf")))
@@ -125,7 +133,7 @@ def mix_sources(
     tokens = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
     row = F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text"))
     sizes = stage(docs.select(*tree, tokens.cast("long").alias("tokens"), row.alias("row")).where("tokens > 0"), f"{base}/sizes")
-    leaves = sizes.groupBy(*tree).agg(F.sum("tokens").alias("tokens"))
+    leaves = stage(sizes.groupBy(*tree).agg(F.sum("tokens").alias("tokens")), f"{base}/leaves")
     if budget is None:
         budget = sizes.agg(F.sum("tokens")).first()[0] or 0
     plan = stage(

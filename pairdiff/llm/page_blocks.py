@@ -31,6 +31,7 @@ TOKEN = re.compile(
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)([^>]*)>",
     re.S | re.I,
 )
+COMMENT = re.compile(r"<!--.*", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
@@ -79,11 +80,15 @@ def page_blocks(html: str) -> list[Block]:
             parts = []
         linked = 0
 
-    while m := TOKEN.search(html, done):
+    # After the last ">" no tag is complete; only a comment can still begin.
+    last = html.rfind(">")
+    while m := TOKEN.search(html, done) if done <= last else COMMENT.search(html, done):
         if m.start() > done and inside is None:
             parts.append(html[done : m.start()])
             linked += in_link * (m.start() - done)
         done = m.end()
+        if m.re is COMMENT:
+            continue
         if m[1] and any(o.tag == "svg" for o in opened):
             # Only in drawings can such a tag, as <style/>, be an element without content.
             start_end = html.index(">", m.start())

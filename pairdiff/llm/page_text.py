@@ -118,8 +118,12 @@ def extract_text(pages: DataFrame, model: Model) -> DataFrame:
 
 def training_texts(pages: DataFrame, count: int = TEXT_PAGES) -> list[str]:
     """Paragraphs of at most ``count`` pages, the first by a hash of page_id, to fill training pages with."""
-    rows = pages.where("length(html) BETWEEN 1 AND 100000").orderBy(F.xxhash64("page_id"), "page_id").select("html").limit(count)
-    found = [b.text for r in rows.collect() for b in page_blocks(r.html) if not b.linked]
+    usable = pages.where("page_id IS NOT NULL AND length(html) BETWEEN 1 AND 100000")
+    # Only ids are sorted, so a task sends numbers, not pages.
+    ids = [r.page_id for r in usable.select("page_id").distinct().orderBy(F.xxhash64("page_id"), "page_id").limit(count).collect()]
+    one_each = usable.where(F.col("page_id").isin(ids)).groupBy("page_id").agg(F.min("html").alias("html"))
+    html = {r.page_id: r.html for r in one_each.collect()}
+    found = [b.text for i in ids for b in page_blocks(html[i]) if not b.linked]
     return found or ["A short text stands in where no page has one."]
 
 

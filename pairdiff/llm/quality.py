@@ -4,8 +4,8 @@ Every text is measured once.  Mergeable quantile sketches of the measures are
 kept for each language and source, and merged into one for each language.  A
 limit lies a number of interquartile ranges outside the middle half, so it
 adapts to how a source writes and spares documents that are merely at the end
-of a narrow range.  Groups too small to have limits of their own use their
-language's, small languages those of all documents.
+of a narrow range.  The fewer documents a source has, the more its limits lean
+on its language's, and those of a small language on all documents'.
 """
 
 from __future__ import annotations
@@ -90,8 +90,12 @@ def measured(docs: DataFrame) -> DataFrame:
     )
 
 
-def adaptive_limits(measures: DataFrame, reach: float, least_docs: int) -> DataFrame:
-    """(lang, source, lo_<measure>, hi_<measure>) from merged quantile sketches."""
+def adaptive_limits(measures: DataFrame, reach: float, half_trust: int) -> DataFrame:
+    """(lang, source, lo_<measure>, hi_<measure>) from merged quantile sketches.
+
+    Quartiles of a group of n documents count with the weight n / (n + ``half_trust``),
+    those of the next larger group with the rest.
+    """
     names = [m.name for m in MEASURES]
     by_source = measures.groupBy("lang", "source").agg(*[F.kll_sketch_agg_double(n).alias(n) for n in names])
     by_lang = by_source.groupBy("lang").agg(*[F.kll_merge_agg_double(n).alias(f"lang_{n}") for n in names])
@@ -99,19 +103,23 @@ def adaptive_limits(measures: DataFrame, reach: float, least_docs: int) -> DataF
     by_lang = by_lang.withColumnRenamed("lang", "of_lang").join(F.broadcast(overall))
     joined = by_source.join(by_lang, F.col("lang").eqNullSafe(F.col("of_lang")))
 
-    def chosen(name: str) -> Column:
-        enough = lambda c: F.kll_sketch_get_n_double(c) >= least_docs
-        return F.when(enough(name), F.col(name)).when(enough(f"lang_{name}"), F.col(f"lang_{name}")).otherwise(F.col(f"all_{name}"))
+    def quartile(name: str, q: float) -> Column:
+        value = F.kll_sketch_get_quantile_double(f"all_{name}", F.lit(q))
+        for sketch in (f"lang_{name}", name):
+            n = F.kll_sketch_get_n_double(sketch)
+            own = F.kll_sketch_get_quantile_double(sketch, F.lit(q))
+            value = (n * own + half_trust * value) / (n + half_trust)
+        return value
 
     limits = []
     for m in MEASURES:
-        low, high = (F.kll_sketch_get_quantile_double(chosen(m.name), F.lit(q)) for q in (0.25, 0.75))
+        low, high = quartile(m.name, 0.25), quartile(m.name, 0.75)
         spread = F.greatest(high - low, F.lit(m.spread))
         limits += [(low - reach * spread).alias(f"lo_{m.name}"), (high + reach * spread).alias(f"hi_{m.name}")]
     return joined.select("lang", "source", *limits)
 
 
-def quality_verdicts(docs: DataFrame, reach: float = 4.0, least_docs: int = 200) -> DataFrame:
+def quality_verdicts(docs: DataFrame, reach: float = 4.0, half_trust: int = 200) -> DataFrame:
     """Counts and verdict for every row of ``docs`` (doc_id, text, lang, source).
 
     ``base_failed`` marks texts of fewer than 50 words or with more than half
@@ -126,7 +134,7 @@ def quality_verdicts(docs: DataFrame, reach: float = 4.0, least_docs: int = 200)
         "base_failed", F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words")
     )
     values = counts.withColumns({m.name: F.expr(f"if(n_words > 0, {m.value}, null)") for m in MEASURES})
-    limits = adaptive_limits(values.where("NOT base_failed"), reach, least_docs)
+    limits = adaptive_limits(values.where("NOT base_failed"), reach, half_trust)
     limits = stage(limits.withColumnsRenamed({"lang": "of_lang", "source": "of_source"}), f"{base}/limits")
     inside = [F.col(m.name) <= F.col(f"hi_{m.name}") for m in MEASURES]
     inside += [F.col(m.name) >= F.col(f"lo_{m.name}") for m in MEASURES if m.two_sided]

@@ -27,6 +27,11 @@ AROUND = (
     ('div class="newsletter"', "labels"), ('div class="subscribe"', "labels"), ('div class="popup"', "prose"), ('div class="modal"', "prose"),
     ('div class="comments"', "prose"), ('section id="comments"', "prose"), ('div class="comment"', "prose"), ('ol class="comment-list"', "prose"),
     ('section class="responses"', "prose"), ('div id="disqus_thread"', "prose"), ('div class="reader-comments"', "prose"),
+    ('div class="discussion"', "prose"), ('div id="feedback"', "prose"), ('div class="replies"', "prose"), ('ul class="thread"', "prose"),
+    ('div class="opinions"', "prose"), ('div class="reviews"', "prose"), ('div id="guestbook"', "prose"), ('div class="user-posts"', "prose"),
+    ('div class="gdpr"', "prose"), ('div class="legal"', "prose"), ('p class="disclaimer"', "prose"), ('div class="privacy"', "prose"),
+    ('div class="terms"', "prose"), ('div class="warning"', "prose"), ('div class="overlay"', "prose"), ('div class="toolbar"', "labels"),
+    ('div class="pagination"', "links"), ('div class="topbar"', "links"), ('div class="signup"', "labels"), ('div class="donate"', "prose"),
     ('div class="related"', "links"), ('div class="share"', "links"), ('div class="social"', "links"), ('div class="tags"', "links"),
 )
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 import re
 import sys
+import warnings
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
@@ -30,8 +31,8 @@ WORD = re.compile(r"\w+")
 PREFIXES = (4, 5, 6)
 #: Log-likelihood ratio above which a form counts as toxic: about one in 10 million by chance.
 SIGNIFICANT = 28.0
-SAMPLE_DOCS = 4000
-SAMPLE_CHARS = 8_000_000
+#: At most so many documents of at most so many characters are learned from.
+SAMPLE_DOCS, SAMPLE_CHARS = 4000, 8000
 MOST_WORDS = 200_000
 
 
@@ -107,10 +108,17 @@ def _document_features(p: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def train(rows: Iterable[tuple[str | None, int]]) -> Model:
-    """Fit the field and the document score on (text, toxic) rows."""
+    """Fit the field and the document score on (text, toxic) rows.
+
+    Without texts of both kinds there is nothing to tell them apart by: a
+    warning says so, and the model gives no text a score or a span.
+    """
     rows = list(rows)
-    texts = [list(map(sys.intern, WORD.findall((t or "").lower()))) for t, _ in rows]
+    texts = [[sys.intern(w.lower()) for w in WORD.findall(t or "")] for t, _ in rows]
     toxic = np.array([bool(y) for _, y in rows], dtype=bool)
+    if toxic.all() or not toxic.any():
+        warnings.warn("no toxic or no clean texts to learn from: nothing will count as toxic", stacklevel=2)
+        return Model({}, -30.0, np.full((2, 2), 0.5), np.array([-30.0, 0.0, 0.0]))
     new = _different(texts)
     texts, toxic = [x for x, k in zip(texts, new) if k], toxic[new]
     forms, bias, moves = _train_field(texts, toxic)
@@ -132,7 +140,7 @@ def _word_marginals(model: Model, texts: list[list[str]], known: dict[str, float
     for words in texts:
         for w in words:
             if (s := known.get(w)) is None:
-                known[w] = s = model.bias + sum([get(f, 0.0) for f in _forms(w)])
+                known[w] = s = model.bias + sum([get(f, 0.0) for f in _forms(w.lower())])
             scores[at] = s
             at += 1
     return marginals(scores, first_of_each(sizes), model.moves), sizes
@@ -142,15 +150,15 @@ def training_rows(docs: DataFrame, labels: DataFrame, keep: Column, sample_docs:
     """A bounded sample of labelled documents, half of them toxic where there are enough.
 
     ``keep`` says which labelled rows may be learned from.  At most
-    ``sample_docs`` documents and ``SAMPLE_CHARS`` characters are taken, in
-    the order of a hash of doc_id.
+    ``sample_docs`` documents are taken, in the order of a hash of doc_id, from
+    those of at most ``SAMPLE_CHARS`` characters.
     """
+    short = F.length("text") <= SAMPLE_CHARS
     known = labels.where(keep & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    known = known.join(docs.where(short).select("doc_id"), "doc_id", "left_semi")
     order = F.xxhash64("doc_id")
     ids = [known.where(f"toxic = {y}").orderBy(order).limit(sample_docs // 2) for y in (1, 0)]
-    rows = docs.select("doc_id", "text").join(F.broadcast(ids[0].union(ids[1])), "doc_id")
-    most = SAMPLE_CHARS // sample_docs * 4
-    rows = rows.where(F.length("text") <= most).select("text", "toxic")
+    rows = docs.where(short).select("doc_id", "text").join(F.broadcast(ids[0].union(ids[1])), "doc_id").select("text", "toxic")
     return [(r.text, r.toxic) for r in rows.toLocalIterator()]
 
 
@@ -172,7 +180,7 @@ def without_toxic(docs: DataFrame, model: Model) -> DataFrame:
 
 def _scores(model: Model, texts: list[str | None], known: dict[str, float]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Document scores, all words' marginals in a row, and the documents' numbers of words."""
-    p, sizes = _word_marginals(model, [WORD.findall((x or "").lower()) for x in texts], known)
+    p, sizes = _word_marginals(model, [WORD.findall(x or "") for x in texts], known)
     if len(known) > MOST_WORDS:
         known.clear()
     odds = _document_features(p, sizes) @ model.document

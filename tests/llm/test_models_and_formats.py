@@ -6,6 +6,7 @@ import os
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from pairdiff.llm import chain_field, chat_examples, page_blocks, page_text, segmentation, toxicity, warc
 
@@ -25,6 +26,35 @@ def test_marginals_and_best_labels_match_all_labelings():
     assert np.allclose(chain_field.marginals(scores, starts, moves), exact)
 
 
+@pytest.mark.parametrize("rows", [[], [("bad words", 1)] * 3, [("good words", 0)]])
+def test_nothing_is_toxic_without_examples_of_both_kinds(spark, rows):
+    with pytest.warns(UserWarning, match="nothing will count as toxic"):
+        model = toxicity.train(rows)
+    docs = spark.createDataFrame([(1, "bad words"), (2, None), (3, "")], "doc_id bigint, text string")
+    assert toxicity.without_toxic(docs, model).count() == 3
+    assert {(r.predicted, len(r.spans)) for r in toxicity.toxicity_scores(docs, model).collect()} == {(0, 0)}
+
+
+def test_long_labelled_texts_make_room_for_short_ones(spark):
+    docs = spark.createDataFrame([(i, "word " * (9000 if i < 40 else 3)) for i in range(50)], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(50)], "doc_id bigint, toxic int")
+    rows = toxicity.training_rows(docs, labels, F.lit(True), sample_docs=6)
+    assert sorted(y for _, y in rows) == [0, 0, 0, 1, 1, 1]
+
+
+def test_spans_after_a_letter_that_grows_in_lower_case(spark):
+    # Made-up words stand for toxic ones.
+    model = toxicity.Model({"=zorg": 60.0}, -30.0, np.full((2, 2), 0.5), np.array([-5.0, 10.0, 0.0]))
+    docs = spark.createDataFrame([(1, "İstanbul has a Zorg here")], "doc_id bigint, text string")
+    row = toxicity.toxicity_scores(docs, model).first()
+    assert (row.predicted, [tuple(s) for s in row.spans]) == (1, [(15, 19)])
+
+
+def test_many_unclosed_tags_are_text():
+    blocks = page_blocks.page_blocks("<p>one</p>" + "<a " * 100_000 + "<!-- gone")
+    assert [b.text for b in blocks] == ["one", " ".join(["<a"] * 100_000)]
+
+
 def test_toxicity_on_held_out_labels(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     labels = {r.doc_id: r.toxic for r in spark.read.parquet(f"{folder}/labels.parquet").collect()}
