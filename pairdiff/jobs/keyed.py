@@ -65,7 +65,7 @@ def keyword_table_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def person_column_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     s, t = C.pair(spark, data_dir, C.PERSON)
     a = D.align(s, t, C.PERSON.keys)
-    return D.column_changes(D.compare_aligned(a), C.PERSON.keys, a.types)
+    return D.column_changes(D.compare_changes(a), C.PERSON.keys, a.types)
 
 
 def person_matched_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ def person_delete_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 def channel_update_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     s, t = C.pair(spark, data_dir, C.CHANNEL)
     a = D.align(s, t, C.CHANNEL.keys)
-    return S.update_statements(D.compare_aligned(a), "channel", C.CHANNEL.keys, a.types, unique=["strshortname"])
+    return S.update_statements(D.compare_changes(a), "channel", C.CHANNEL.keys, a.types, unique=["strshortname"])
 
 
 def keyword_insert_statements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def keyword_insert_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def person_bulk_insert_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     s, t = C.pair(spark, data_dir, C.PERSON)
-    rows = D.compare(s, t, C.PERSON.keys).where(F.col("op") == D.INSERT).select("src.*")
+    rows = D.compare_changes(D.align(s, t, C.PERSON.keys)).where(F.col("op") == D.INSERT).select("src.*")
     return S.bulk_insert_statements(rows, "person", C.PERSON.keys).select("batch_rows", "statement")
 
 

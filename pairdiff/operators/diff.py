@@ -23,7 +23,7 @@ Unicode form all count), timestamps to the microsecond.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -227,6 +227,7 @@ def _join_images(a: Aligned, images: Sequence[Column], carry: Sequence[str] = ()
         )
         per_key = rows.groupBy(*cols(a.keys)).agg(
             F.lit(True).alias(f"{tag}_in"),
+            F.count(F.lit(1)).alias(f"{tag}_rows"),
             *[F.min(f"_image_{i}").alias(f"{tag}_{i}") for i in labels],
             *[F.max(f"_image_{i}").alias(f"_high_{i}") for i in labels],
             *[F.min(col(f"_carry_{c}")).alias(f"{tag}_{c}") for c in carry],
@@ -262,6 +263,13 @@ def _is_nested(dtype: T.DataType) -> bool:
     return isinstance(dtype, (T.ArrayType, T.StructType))
 
 
+def _row_images(a: Aligned) -> list[Column]:
+    """A digest of the value columns, and nested ones as they are."""
+    nested = [v for v in a.values if _is_nested(a.types[v])]
+    plain = [v for v in a.values if v not in nested]
+    return [*_text_hashes([*cols(plain), *_null_flags(a.values)]), *cols(nested)] if a.values else []
+
+
 def classify(
     source: DataFrame,
     target: DataFrame,
@@ -276,10 +284,7 @@ def classify(
     Nested values are compared as they are, since hashes skip nulls inside them.
     """
     a = align(source, target, check_keys(keys))
-    nested = [v for v in a.values if _is_nested(a.types[v])]
-    plain = [v for v in a.values if v not in nested]
-    images = [*_text_hashes([*cols(plain), *_null_flags(a.values)]), *cols(nested)] if a.values else []
-    both, op = _join_images(a, images, carry)
+    both, op = _join_images(a, _row_images(a), carry)
     sides = [F.struct(*[col(f"{t}_{c}").alias(c) for c in carry]).alias(n) for t, n in (("s", "src"), ("t", "tgt")) if carry]
     out = both.select(*cols(a.keys), op.alias("op"), *sides)
     return out if include_conflicts else out.where(F.col("op") != CONFLICT)
@@ -335,6 +340,19 @@ def table_diff(
     return out.where(F.col("op") != CONFLICT if include_identical else ~F.col("op").isin(CONFLICT, IDENTICAL))
 
 
+def compare_changes(a: Aligned) -> DataFrame:
+    """The change set of :func:`compare` without identical keys, which needs far fewer whole rows.
+
+    Keys are classified by row digests; whole rows are then read, sorted and
+    compared for the changed keys alone.
+    """
+    if not a.values:
+        return compare_aligned(a, include_identical=False)
+    changed = classify(a.source, a.target, a.keys).where(F.col("op") != IDENTICAL).select(*cols(a.keys))
+    source, target = (df.join(changed, list(a.keys), "left_semi").select(*cols(a.columns)) for df in (a.source, a.target))
+    return compare_aligned(replace(a, source=source, target=target), include_identical=False)
+
+
 def conflict_keys(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keys that hold two or more different rows on either side."""
     keys = check_keys(keys)
@@ -370,10 +388,9 @@ def rows_to_delete(source: DataFrame, target: DataFrame, keys: Sequence[str]) ->
 def rows_to_update(source: DataFrame, target: DataFrame, keys: Sequence[str], compare: str = "exact") -> DataFrame:
     """Keys on both sides whose rows differ, with ``src_`` and ``tgt_`` images side by side.
 
-    ``compare='exact'`` compares every column; ``compare='fingerprint'``
-    first finds the changed keys from one exact row digest per side (only
-    keys and digests are shuffled) and then fetches the images of those
-    keys alone, which is cheaper when rows are wide and few keys change.
+    Changed keys are found first, from one digest a row, and whole rows read
+    for these alone.  ``compare='exact'`` takes two 64-bit hashes,
+    ``compare='fingerprint'`` one SHA-256 digest of the row's text form.
     """
     keys = check_keys(keys)
     a = align(source, target, keys)
@@ -381,16 +398,12 @@ def rows_to_update(source: DataFrame, target: DataFrame, keys: Sequence[str], co
         from pairdiff.operators.fingerprints import changed_keys_by_fingerprint
 
         changed = changed_keys_by_fingerprint(a.source, a.target, keys)
-        a = Aligned(
-            a.source.join(changed, list(keys), "left_semi"),
-            a.target.join(changed, list(keys), "left_semi"),
-            a.columns,
-            a.keys,
-            a.target_only,
-        )
-    elif compare != "exact":
+        sides = {name: df.join(changed, list(keys), "left_semi") for name, df in (("source", a.source), ("target", a.target))}
+        ch = compare_aligned(replace(a, **sides)).where(F.col("op") == UPDATE)
+    elif compare == "exact":
+        ch = compare_changes(a).where(F.col("op") == UPDATE)
+    else:
         raise ValueError("compare must be 'exact' or 'fingerprint'")
-    ch = compare_aligned(a).where(F.col("op") == UPDATE)
     vals = a.values
     return ch.select(
         *cols(keys),
@@ -460,6 +473,18 @@ def keyless_diff(source: DataFrame, target: DataFrame) -> DataFrame:
     ).where(F.col("src_copies") != F.col("tgt_copies"))
 
 
+def distinct_row_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The key columns and ``_n`` of each distinct row: how often it occurs.
+
+    Rows are told apart by a 128-bit digest, so no text is grouped or shuffled.
+    """
+    nested = [f.name for f in df.schema.fields if _is_nested(f.dataType)]
+    plain = [c for c in df.columns if c not in nested]
+    digest = [h.alias(f"_h{i}") for i, h in enumerate(_text_hashes([*cols(plain), *_null_flags(df.columns)]))]
+    rows = df.select(*cols(keys), *digest, *[col(c).alias(f"_nested_{c}") for c in nested if c not in keys])
+    return rows.groupBy(*cols(rows.columns)).agg(F.count(F.lit(1)).alias("_n"))
+
+
 def key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keys (nulls grouping together) that have a null part or occur on more than one row.
 
@@ -468,8 +493,7 @@ def key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     made of repeated rows never lands whole in one task.
     """
     keys = check_keys(keys)
-    per_row = df.groupBy(*cols(df.columns)).agg(F.count(F.lit(1)).alias("_n"))
-    g = per_row.groupBy(*cols(keys)).agg(
+    g = distinct_row_counts(df, keys).groupBy(*cols(keys)).agg(
         F.sum("_n").alias("row_count"),
         F.count(F.lit(1)).alias("distinct_rows"),
     )
@@ -492,7 +516,7 @@ def _in_target_schema(
     if own:
         values = named.where(keys_present(keys)).groupBy(*cols(keys)).agg(F.min(F.struct(*cols(own))).alias("_own"))
         from_source = from_source.join(values, keys, "left").select(*cols(a.columns), *[F.col("_own")[c].alias(c) for c in own])
-    kept = named.distinct().join(conflicted, keys, "left_semi")
+    kept = named.join(conflicted, keys, "left_semi").distinct().select(*cols(named.columns))
     rows = from_source.unionByName(kept).unionByName(null_keyed, allowMissingColumns=True)
     return rows.select(*[col(source_name.get(c.lower(), c)).alias(c) for c in target.columns])
 
@@ -508,18 +532,32 @@ def apply_changes(source: DataFrame, target: DataFrame, keys: Sequence[str]) ->
     values.
     """
     keys = check_keys(keys)
-    a = align(source, target, keys)
-    return apply_change_set(source, target, compare_aligned(a, include_conflicts=True), keys)
+    return apply_classified(source, target, classify_for_apply(source, target, keys), keys)
 
 
-def apply_change_set(source: DataFrame, target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """:func:`apply_changes` from a stored change set that has conflicts (``compare(..., include_conflicts=True)``)."""
-    keys = check_keys(keys)
-    a = align(source, target, keys)
-    clean = changes.where(F.col("op").isin(INSERT, UPDATE, IDENTICAL)).select("src.*")
-    conflicted = changes.where(F.col("op") == CONFLICT).select(*cols(a.keys))
-    null_keyed = a.source.where(~keys_present(a.keys)).distinct()
-    return _in_target_schema(target, a, clean, conflicted, null_keyed)
+def classify_for_apply(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Key columns, ``op`` (conflicts too) and ``repeats``: whether the source has the key's row several times."""
+    a = align(source, target, check_keys(keys))
+    both, op = _join_images(a, _row_images(a))
+    return both.select(*cols(a.keys), op.alias("op"), F.coalesce(F.col("s_rows") > 1, F.lit(False)).alias("repeats"))
+
+
+def apply_classified(source: DataFrame, target: DataFrame, classified: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`apply_changes` with the keys already classified.
+
+    Source rows pass as they are, unless their key conflicts or repeats; only
+    rows of such keys are compared with each other.
+    """
+    a = align(source, target, check_keys(keys))
+    names = list(a.keys)
+    conflicted = classified.where(F.col("op") == CONFLICT).select(*cols(names))
+    repeated = classified.where((F.col("op") != CONFLICT) & F.col("repeats")).select(*cols(names))
+    present = a.source.where(keys_present(names))
+    once = present.join(conflicted.unionByName(repeated), names, "left_anti")
+    copies = present.join(repeated, names, "left_semi")
+    rows = once.select(*cols(a.columns)).unionByName(copies.select(*cols(a.columns)).distinct())
+    null_keyed = a.source.where(~keys_present(names)).distinct()
+    return _in_target_schema(target, a, rows, conflicted, null_keyed)
 
 
 def upsert(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from pairdiff.functions.literals import assignment, key_condition, quote_ident, sql_literal
 from pairdiff.functions.names import col, cols
 from pairdiff.operators import diff as D
+from pairdiff.sources.staging import new_run_dir, stage
 
 
 SECTIONS = ("delete", "update", "insert")
@@ -200,7 +201,10 @@ def change_statements(
     unique: Sequence[str] = (),
     batch_size: int = DEFAULT_BATCH,
 ) -> DataFrame:
-    """Diff ``source`` against ``target`` and render the statements of :func:`table_statements`."""
-    keys = D.check_keys(keys)
-    a = D.align(source, target, keys)
-    return table_statements(D.compare_aligned(a), table, keys, a.types, unique, batch_size)
+    """Diff ``source`` against ``target`` and render the statements of :func:`table_statements`.
+
+    The changes are written once and read for each kind of statement.
+    """
+    a = D.align(source, target, D.check_keys(keys))
+    changes = stage(D.compare_changes(a), new_run_dir(source.sparkSession, "changes"))
+    return table_statements(changes, table, a.keys, a.types, unique, batch_size)

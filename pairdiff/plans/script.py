@@ -45,7 +45,7 @@ from pyspark.sql import types as T
 
 from pairdiff.functions.literals import quote_ident
 from pairdiff.operators import diff as D
-from pairdiff.operators.statements import DEFAULT_BATCH, table_statements
+from pairdiff.operators.statements import DEFAULT_BATCH, change_statements
 from pairdiff.sources.staging import _hadoop, fresh_name, publish, read_marker, write_marker
 
 
@@ -164,8 +164,7 @@ def write_table_part(
     attempt interrupted before its marker is simply never read again.
     """
     spark = pair.source.sparkSession
-    a = D.align(pair.source, pair.target, pair.keys)
-    stmts = table_statements(D.compare_aligned(a), pair.name, a.keys, a.types, pair.unique, batch_size)
+    stmts = change_statements(pair.source, pair.target, pair.name, pair.keys, pair.unique, batch_size)
     stmts = stmts.select("section_idx", "ord", "section", F.lit(pair.name).alias("table_name"), "rows", "statement")
     part = _part_dir(out_dir, idx, pair.name)
     attempt = f"{part}/{fresh_name('attempt')}"
@@ -302,8 +301,7 @@ def statement_counts(pairs: Sequence[TablePair], batch_size: int = DEFAULT_BATCH
     spark = pairs[0].source.sparkSession
     frames = []
     for p in pairs:
-        a = D.align(p.source, p.target, p.keys)
-        st = table_statements(D.compare_aligned(a), p.name, a.keys, a.types, p.unique, batch_size)
+        st = change_statements(p.source, p.target, p.name, p.keys, p.unique, batch_size)
         frames.append(
             st.groupBy("section").agg(
                 F.sum("rows").cast("long").alias("rows"), F.count(F.lit(1)).alias("statements")
@@ -334,8 +332,7 @@ def script_size(pairs: Sequence[TablePair], target_database: str, batch_size: in
     spark = pairs[0].source.sparkSession
     frames = []
     for p in pairs:
-        a = D.align(p.source, p.target, p.keys)
-        st = table_statements(D.compare_aligned(a), p.name, a.keys, a.types, p.unique, batch_size)
+        st = change_statements(p.source, p.target, p.name, p.keys, p.unique, batch_size)
         frames.append(st.select(F.lit(p.name).alias("table_name"), "section", "statement"))
     frame_rows = [(None, "frame", s) for s in frame_head(target_database) + FRAME_TAIL]
     out = spark.createDataFrame(frame_rows, "table_name string, section string, statement string")

@@ -89,3 +89,24 @@ def test_drilldown_result_reads_only_the_narrow_digests(spark, sf001):
     assert scans
     for line in scans:
         assert "strdescription" not in line and "person_new" not in line and "person_live" not in line
+
+
+@pytest.mark.parametrize(
+    "job", [keyed.person_rows_to_update, keyed.person_column_changes, scripts.channel_update_statements, scripts.person_bulk_insert_statements]
+)
+def test_whole_rows_are_only_compared_for_changed_keys(spark, sf001, job):
+    plan = executed_plan(job(spark, sf001))
+    sides = [part for part in plan.split("FileScan")[1:] if "_new.parquet" in part or "_live.parquet" in part]
+    assert plan.count("LeftSemi") >= 2 and len(sides) >= 2
+
+
+def test_applying_changes_never_shuffles_whole_rows_of_plain_keys(spark, sf001):
+    plan = executed_plan(keyed.person_apply_changes(spark, sf001))
+    assert "LeftAnti" in plan
+    grouped = [line for line in plan.split("\n") if "partial_min" in line or "partial_max" in line]
+    assert grouped and not any("min(strdescription" in line for line in grouped)
+
+
+def test_key_violations_group_digests(spark, sf001):
+    plan = executed_plan(keyed.credit_key_violations(spark, sf001))
+    assert not any("strrole" in line for line in plan.split("\n") if "HashAggregate" in line)
