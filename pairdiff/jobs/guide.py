@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pairdiff.functions.names import cols
 from pairdiff.jobs import catalog as C
 from pairdiff.jobs.keyed import stored_time
 from pairdiff.operators import diff as D
+from pairdiff.operators.periods import stretches, versions_at
 from pairdiff.sources.staging import current, new_run_dir, publish, read_current
 
 
@@ -87,3 +89,22 @@ def schedule_history_load(
         history = read_current(spark, out_dir)
     publish(spark, merge_into_history(history, export, sync_time), out_dir)
     return read_current(spark, out_dir)
+
+
+def schedule_gaps_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Times at which a channel's exported guide has no slot, or several at once."""
+    slots = C.source(spark, data_dir, C.SCHEDULE)
+    return stretches(slots, "nchannelid", "dtstart", "dtend", "slots").where("slots != 1")
+
+
+#: The last second before the sync, and the sync itself.
+AROUND_SYNC = (datetime(2026, 12, 20, 1, 59, 59), C.EXPORT_TIME)
+
+
+def credits_as_of(spark: SparkSession, data_dir: str, moments: Sequence[datetime] = AROUND_SYNC) -> DataFrame:
+    """Who was to appear in which slot, on which channel and when, as the guide stood at some moments."""
+    slots = versions_at(schedule_history_load(spark, data_dir), moments)
+    credits = C.source(spark, data_dir, C.SCHEDULE_PERSON).distinct().select("nscheduleid", "npersonid", "ntype")
+    return slots.join(credits, "nscheduleid").select(
+        "moment", "nscheduleid", "npersonid", "ntype", "nchannelid", "nprogrammeid", "dtstart", "dtend"
+    )
