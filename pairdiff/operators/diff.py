@@ -247,12 +247,17 @@ def _join_images(a: Aligned, images: Sequence[Column], carry: Sequence[str] = ()
     return both, op
 
 
+def value_digest(names: Sequence[str]) -> list[Column]:
+    """The values of some columns as two numbers, ``h0`` and ``h1``, that differ when any value does."""
+    return [h.alias(f"h{i}") for i, h in enumerate(_text_hashes([*cols(names), *_null_flags(names)]))]
+
+
 def row_digest(a: Aligned) -> list[Column]:
     """The whole row as two numbers, ``h0`` and ``h1``, that differ when rows do."""
     nested = [c for c in a.columns if _is_nested(a.types[c])]
     if nested:
         raise SchemaMismatchError(f"nested column(s) have no digest: {', '.join(nested)}")
-    return [h.alias(f"h{i}") for i, h in enumerate(_text_hashes([*cols(a.columns), *_null_flags(a.columns)]))]
+    return value_digest(a.columns)
 
 
 def _is_text(dtype: T.DataType) -> bool:
