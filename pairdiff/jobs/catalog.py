@@ -4,6 +4,9 @@ The export (``<entity>_new``) is the source of truth; the live database
 (``<entity>_live``) is the target a sync brings in line with it.  Entities
 are processed in the order listed, which is also the order of their
 sections in a sync script.
+
+Jobs take the place of both copies: one location that holds them under their
+suffixed names, or :class:`Copies` where each is a database of its own.
 """
 
 from __future__ import annotations
@@ -13,8 +16,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pairdiff.sources.tables import read_table
-
+from pairdiff.sources.staging import qualified
+from pairdiff.sources.tables import Database, read_table
 
 SOURCE_SUFFIX = "_new"
 TARGET_SUFFIX = "_live"
@@ -75,15 +78,42 @@ def entity(name: str) -> Entity:
     raise KeyError(name)
 
 
-def source(spark: SparkSession, data_dir: str, e: Entity) -> DataFrame:
-    return read_table(spark, data_dir, e.source_table)
+@dataclass(frozen=True)
+class Copies:
+    """The export and the live copy in databases of their own, where tables have no suffix."""
+
+    source: str | Database
+    target: str | Database
+
+
+def source_place(data_dir: str | Copies, e: Entity) -> tuple[str | Database, str]:
+    """Location and name of the export's table."""
+    return (data_dir.source, e.name) if isinstance(data_dir, Copies) else (data_dir, e.source_table)
+
+
+def target_place(data_dir: str | Copies, e: Entity) -> tuple[str | Database, str]:
+    """Location and name of the live table."""
+    return (data_dir.target, e.name) if isinstance(data_dir, Copies) else (data_dir, e.target_table)
+
+
+def source(spark: SparkSession, data_dir: str | Copies, e: Entity) -> DataFrame:
+    return read_table(spark, *source_place(data_dir, e))
+
+
+def target(spark: SparkSession, data_dir: str | Copies, e: Entity) -> DataFrame:
+    return read_table(spark, *target_place(data_dir, e))
 
 
-def target(spark: SparkSession, data_dir: str, e: Entity) -> DataFrame:
-    return read_table(spark, data_dir, e.target_table)
+def place_name(spark: SparkSession, data_dir: str | Copies | Database) -> str:
+    """What names the place of the copies in every run; options such as a login aren't part of it."""
+    if isinstance(data_dir, Copies):
+        return f"{place_name(spark, data_dir.source)} {place_name(spark, data_dir.target)}"
+    if isinstance(data_dir, Database):
+        data_dir = data_dir.location
+    return data_dir if data_dir.startswith(("jdbc:", "catalog:")) else qualified(spark, data_dir)
 
 
-def pair(spark: SparkSession, data_dir: str, e: Entity) -> tuple[DataFrame, DataFrame]:
+def pair(spark: SparkSession, data_dir: str | Copies, e: Entity) -> tuple[DataFrame, DataFrame]:
     return source(spark, data_dir, e), target(spark, data_dir, e)
 
 

@@ -12,6 +12,7 @@ from pairdiff.functions.literals import quote_ident
 from pairdiff.jobs import catalog as C
 from pairdiff.operators import checksums as K
 from pairdiff.operators.difference_sketch import row_changes
+from pairdiff.operators.stored_signatures import refresh_signatures
 from pairdiff.plans.database import union_all
 
 
@@ -30,6 +31,11 @@ def schedule_checksum_sum_nullsafe(spark: SparkSession, data_dir: str) -> DataFr
     return K.checksum_sum(df, SCHEDULE_SUM_COLUMNS, "md5", K.SUM_SEPARATOR, K.SUM_NULL_MARKER)
 
 
+def refresh_schedule_signatures(spark: SparkSession, table_path: str, store: str) -> DataFrame:
+    """Signature of each channel's slots, from a stored table of which only changed files are read."""
+    return refresh_signatures(spark, table_path, store, ["nchannelid"], SCHEDULE_SUM_COLUMNS, K.SUM_NULL_MARKER)
+
+
 def person_checksum_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     df = C.source(spark, data_dir, C.PERSON)
     return K.checksum_buckets(df, "nid", ["nid", "strname"], "md5", K.BUCKET_SEPARATOR, pad=12, prefix_len=7)

@@ -24,7 +24,7 @@ PERSON_COLUMNS = ("nid", "strname", "dtbirth", "dtdeath", "bmale", "strdescripti
 
 def scan_person_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export's person table with the explicit column list nid, strname, strdescription."""
-    return table_scan(spark, data_dir, C.PERSON.source_table, ["nid", "strname", "strdescription"])
+    return table_scan(spark, *C.source_place(data_dir, C.PERSON), ["nid", "strname", "strdescription"])
 
 
 def person_rows_to_insert(spark: SparkSession, data_dir: str) -> DataFrame:

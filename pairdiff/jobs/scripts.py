@@ -12,8 +12,9 @@ from pairdiff.functions.literals import literal_columns
 from pairdiff.jobs import catalog as C
 from pairdiff.operators import diff as D
 from pairdiff.operators import statements as S
+from pairdiff.plans import repair
 from pairdiff.plans import script as P
-from pairdiff.sources.staging import new_run_dir, publish, qualified, work_dir
+from pairdiff.sources.staging import new_run_dir, publish, work_dir
 
 
 def channel_sql_literals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +65,7 @@ def sync_database_script(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def _stable_dir(spark: SparkSession, name: str, data_dir: str) -> str:
-    tag = hashlib.sha1(qualified(spark, data_dir).encode()).hexdigest()[:12]
+    tag = hashlib.sha1(C.place_name(spark, data_dir).encode()).hexdigest()[:12]
     return f"{work_dir(spark)}/{name}-{tag}"
 
 
@@ -88,6 +89,12 @@ def rollback_script(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return P.sync_script(spark, pairs, C.TARGET_DATABASE, f"{out_dir}/rollback").select(*P.SCRIPT_COLUMNS)
 
 
+def live_repair_script(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Statements for the live keys that a sync leaves alone: repeated rows, conflicting and null keys."""
+    out_dir = out_dir or new_run_dir(spark, "repair")
+    return repair.repair_script(spark, guide_pairs(spark, data_dir), C.TARGET_DATABASE, out_dir)
+
+
 def checksum_gated_sync(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The sync script, diffing only tables whose whole-table signatures differ.
 

@@ -35,12 +35,12 @@ BUCKET_SEPARATOR = ","
 XOR_SEPARATOR = "#"
 
 
-def _sum_aggs(hex_col: Column) -> list[Column]:
+def slice_sum_columns(hex_col: Column) -> list[Column]:
     sums = slice_sums(hex_col)
     return [F.count(F.lit(1)).alias("cnt")] + [s.alias(n) for s, n in zip(sums, SUM_NAMES)]
 
 
-def _with_sig(df: DataFrame) -> DataFrame:
+def with_signature(df: DataFrame) -> DataFrame:
     return df.withColumn("sig", F.concat(*[F.col(n).cast("string") for n in SUM_NAMES]))
 
 
@@ -66,7 +66,7 @@ def checksum_sum(
 ) -> DataFrame:
     """One row: ``cnt``, the exact slice sums ``s1``-``s4`` and ``sig`` (the sums concatenated)."""
     h = row_hash(df, cols, algo, sep, null_text)
-    return _with_sig(df.select(h.alias("_h")).agg(*_sum_aggs(F.col("_h"))))
+    return with_signature(df.select(h.alias("_h")).agg(*slice_sum_columns(F.col("_h"))))
 
 
 def bucket_label(key: Column, pad: int = 12, prefix_len: int = 7) -> Column:
@@ -99,7 +99,7 @@ def checksum_buckets(
         F.min(col(key)).alias(f"min_{key}"),
         *[s.alias(n) for s, n in zip(slice_sums(F.col("_h")), SUM_NAMES)],
     )
-    return _with_sig(out)
+    return with_signature(out)
 
 
 def checksum_xor(
@@ -270,4 +270,4 @@ def bucket_scoped_changes(
 def table_signature(df: DataFrame, algo: str = "md5") -> DataFrame:
     """``cnt`` and ``s1``-``s4`` over all columns, nulls written ``#NULL#``, joined by ``/##/``."""
     h = row_hash(df, df.columns, algo, SUM_SEPARATOR, SUM_NULL_MARKER)
-    return df.select(h.alias("_h")).agg(*_sum_aggs(F.col("_h")))
+    return df.select(h.alias("_h")).agg(*slice_sum_columns(F.col("_h")))

@@ -96,9 +96,15 @@ def insert_statements(rows: DataFrame, table: str) -> DataFrame:
     return rows.select(*cols(rows.columns), insert_set_statement(table, rows.columns, types).alias("statement"))
 
 
-def value_tuple(cols: Sequence[str], types: dict[str, T.DataType]) -> Column:
-    """``(v1,v2,...)`` of MySQL literals."""
-    return F.concat(F.lit("("), F.concat_ws(",", *[sql_literal(col(c), types[c]) for c in cols]), F.lit(")"))
+def value_tuple(cols: Sequence[str], types: dict[str, T.DataType], row: str | None = None) -> Column:
+    """``(v1,v2,...)`` of MySQL literals, from the current row's columns or from the struct ``row``."""
+    values = [sql_literal(col(c) if row is None else F.col(row)[c], types[c]) for c in cols]
+    return F.concat(F.lit("("), F.concat_ws(",", *values), F.lit(")"))
+
+
+def insert_header(table: str, names: Sequence[str]) -> str:
+    """What stands before the tuples of an ``INSERT ... VALUES``, its newline included."""
+    return f"INSERT INTO {quote_ident(table)}(" + ",".join(quote_ident(c) for c in names) + ") VALUES\n"
 
 
 def bulk_insert_statements(
@@ -121,7 +127,6 @@ def bulk_insert_statements(
     keys = D.check_keys(keys)
     names = rows.columns
     types = {f.name: f.dataType for f in rows.schema.fields}
-    header = f"INSERT INTO {quote_ident(table)}(" + ",".join(quote_ident(c) for c in names) + ") VALUES"
     positioned = rows.sortWithinPartitions(*cols(keys)).select(
         F.struct(*cols(keys)).alias("_key"),
         value_tuple(names, types).alias("_tuple"),
@@ -136,7 +141,7 @@ def bulk_insert_statements(
     return grouped.select(
         F.size("_items").cast("int").alias("batch_rows"),
         F.concat(
-            F.lit(header + "\n"),
+            F.lit(insert_header(table, names)),
             F.array_join(F.transform("_items", lambda x: x["_tuple"]), ",\n"),
             F.lit(";"),
         ).alias("statement"),

@@ -165,22 +165,20 @@ def write_table_part(
     """
     spark = pair.source.sparkSession
     stmts = change_statements(pair.source, pair.target, pair.name, pair.keys, pair.unique, batch_size)
-    stmts = stmts.select("section_idx", "ord", "section", F.lit(pair.name).alias("table_name"), "rows", "statement")
     part = _part_dir(out_dir, idx, pair.name)
-    attempt = f"{part}/{fresh_name('attempt')}"
-    staged, offsets, n = positions(stmts, "section_idx", ["ord"], attempt)
-    marker = {
-        "table": pair.name,
-        "count": n,
-        "fingerprint": fingerprint,
-        "offsets": offsets,
-        "path": attempt,
-        "schema": staged.schema.json(),
-    }
+    marker = {**write_positioned(stmts, pair.name, part), "fingerprint": fingerprint}
     write_marker(spark, _done_marker(part, fingerprint), marker)
     return marker
 
 
+def write_positioned(stmts: DataFrame, table: str, part: str) -> dict:
+    """Write a table's statements (section_idx, ord, section, rows, statement) and say how to put them in order."""
+    stmts = stmts.select("section_idx", "ord", "section", F.lit(table).alias("table_name"), "rows", "statement")
+    attempt = f"{part}/{fresh_name('attempt')}"
+    staged, offsets, n = positions(stmts, "section_idx", ["ord"], attempt)
+    return {"table": table, "count": n, "offsets": offsets, "path": attempt, "schema": staged.schema.json()}
+
+
 def _done_marker(part: str, fingerprint: str) -> str:
     return f"{part}/_done-{hashlib.sha256(fingerprint.encode()).hexdigest()[:24]}.json"
 
@@ -255,12 +253,18 @@ def sync_script(
         whole = hashlib.sha256(f"{whole}|{target_database}".encode()).hexdigest()[:24]
         text_dir = f"{out_dir}/script-{whole}"
         if read_marker(spark, f"{text_dir}.done.json") is None:
-            attempt = f"{text_dir}/{fresh_name('attempt')}"
-            script.orderBy("seq").select("statement").write.text(attempt)
-            write_marker(spark, f"{text_dir}.done.json", {"path": attempt})
+            write_text_files(script, text_dir)
     return script
 
 
+def write_text_files(script: DataFrame, text_dir: str) -> str:
+    """Write the script's statements in replay order to a new folder in ``text_dir``, then mark it as done."""
+    attempt = f"{text_dir}/{fresh_name('attempt')}"
+    script.orderBy("seq").select("statement").write.text(attempt)
+    write_marker(script.sparkSession, f"{text_dir}.done.json", {"path": attempt})
+    return attempt
+
+
 def assemble_script(
     spark: SparkSession, parts: Sequence[tuple[int, TablePair, dict | None]], target_database: str
 ) -> DataFrame:

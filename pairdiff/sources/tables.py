@@ -7,7 +7,8 @@ A *location* is where one copy of the database lives.  It can be
 * ``catalog:<namespace>`` for tables registered in the Spark catalog;
 * a ``jdbc:`` URL, read with Spark's JDBC source and the options given:
   ``user``, ``password``, ``driver``, ``fetchsize`` and, to read large tables in
-  parallel, ``partitionColumn``, ``lowerBound``, ``upperBound`` and ``numPartitions``.
+  parallel, ``partitionColumn``, ``lowerBound``, ``upperBound`` and ``numPartitions``;
+* a :class:`Database`, which carries any of these together with its options.
 
 Reads are lazy: selecting columns and filtering afterwards lets Catalyst
 push both into the Parquet scan (``ReadSchema`` / ``PushedFilters``).
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -28,6 +30,19 @@ class SchemaMismatchError(ValueError):
     """A table or column the comparison needs is missing or has another type."""
 
 
+@dataclass(frozen=True)
+class Database:
+    """A location with the options that reading it needs.
+
+    ``options`` hold for every table, such as the login; ``table_options`` for
+    the table named, such as the column to partition its read on.
+    """
+
+    location: str
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    table_options: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
+
+
 def table_path(location: str, table: str) -> str:
     """Path of ``table`` inside a directory location."""
     base = location.rstrip("/")
@@ -39,11 +54,14 @@ def table_path(location: str, table: str) -> str:
 
 def read_table(
     spark: SparkSession,
-    location: str,
+    location: str | Database,
     table: str,
     jdbc_options: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Lazily read ``table`` from ``location`` (directory, catalog or JDBC URL)."""
+    """Lazily read ``table`` from ``location`` (directory, catalog, JDBC URL or one with options)."""
+    if isinstance(location, Database):
+        options = {**location.options, **location.table_options.get(table, {}), **(jdbc_options or {})}
+        return read_table(spark, location.location, table, options)
     if location.startswith("catalog:"):
         namespace = location[len("catalog:"):]
         return spark.table(f"{namespace}.{table}" if namespace else table)
@@ -72,7 +90,7 @@ def select_columns(df: DataFrame, columns: Sequence[str], table: str = "table")
 
 def table_scan(
     spark: SparkSession,
-    location: str,
+    location: str | Database,
     table: str,
     columns: Sequence[str] | None = None,
     jdbc_options: Mapping[str, str] | None = None,

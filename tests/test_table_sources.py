@@ -2,7 +2,8 @@
 
 from types import SimpleNamespace
 
-from pairdiff.sources.tables import table_scan
+from pairdiff.jobs import catalog, database, keyed
+from pairdiff.sources.tables import Database, table_scan
 
 
 class RecordingReader:
@@ -31,3 +32,36 @@ def test_database_options_reach_the_reader(spark):
     assert got.columns == ["nid"]
     assert reader.source == "jdbc"
     assert reader.options == {"url": "jdbc:mysql://host/guide", "dbtable": "person", **options}
+
+
+def test_jobs_read_each_copy_with_its_own_options(spark):
+    reads = []
+
+    class Reader(RecordingReader):
+        def load(self):
+            reads.append(self.options)
+            names = sorted({k for e in catalog.ENTITIES for k in e.keys} | {"strname"})
+            return spark.range(3).selectExpr(*[f"id AS {name}" for name in names])
+
+    class Session:
+        """A session whose reader keeps what it is told."""
+
+        @property
+        def read(self):
+            return Reader(None)
+
+    # Made-up logins for the test.
+    partition = {"partitionColumn": "nid", "lowerBound": "0", "upperBound": "900", "numPartitions": "9"}
+    copies = catalog.Copies(
+        Database("jdbc:mysql://one/guide", {"user": "reader", "password": "example"}, {"person": partition}),
+        Database("jdbc:mysql://two/guide", {"user": "other"}),
+    )
+    assert keyed.person_table_diff(Session(), copies).where("op != 'identical'").count() == 0
+    database.database_diff(Session(), copies)
+    login = {"user": "reader", "password": "example", **partition}
+    assert reads[:2] == [
+        {"url": "jdbc:mysql://one/guide", "dbtable": "person", **login},
+        {"url": "jdbc:mysql://two/guide", "dbtable": "person", "user": "other"},
+    ]
+    assert {r["url"] for r in reads[2:]} == {"jdbc:mysql://one/guide", "jdbc:mysql://two/guide"}
+    assert "example" not in repr(copies)
