@@ -8,6 +8,7 @@ A rule without mandatory trigrams runs on every text.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -84,6 +85,36 @@ def candidate_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFra
     )
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often it occurs there."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _blocks(values: Column) -> Column:
+    """``values`` cut into about as many blocks as each of them has values."""
+    length = F.greatest(F.ceil(F.sqrt(F.size(values))).cast("int"), F.lit(1))
+    starts = F.sequence(F.lit(0), F.greatest(F.size(values) - 1, F.lit(0)), length)
+    return F.transform(starts, lambda k: F.slice(values, k + 1, length))
+
+
+def _before(values: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """For each number, the ``merge`` of 0 and all numbers before it.
+
+    An array can't grow in place, so each block is merged on its own and
+    starts from the merge of the blocks before it.
+    """
+
+    def scan(numbers: Column, start: Column) -> Column:
+        grown = F.aggregate(numbers, F.array(start), lambda seen, x: F.concat(seen, F.array(merge(F.element_at(seen, -1), x))))
+        return F.slice(grown, F.lit(1), F.size(numbers))
+
+    def scan_blocks(blocks: Column) -> Column:
+        totals = F.transform(blocks, lambda b: F.aggregate(b, F.lit(0), merge))
+        return F.flatten(F.zip_with(blocks, scan(totals, F.lit(0)), scan))
+
+    return _let(values, lambda v: _let(_blocks(v), scan_blocks))
+
+
 def _spans(text: Column, rule: Rule, rank: int) -> Column:
     """(start, rank, end) of the rule's matches in code points, end exclusive.
 
@@ -91,24 +122,25 @@ def _spans(text: Column, rule: Rule, rank: int) -> Column:
     lengths of both, added up, give the places.
     """
     pattern = F.lit(rule.pattern)
-    between = F.split(text, rule.pattern, -1)
-    whole = F.regexp_extract_all(text, pattern, F.lit(0))
-    part = F.regexp_extract_all(text, pattern, F.lit(rule.group))
-    start = F.struct(F.lit(0).alias("at"), F.expr("array_repeat(struct(0 AS start, 0 AS rank, 0 AS end), 0)").alias("spans"))
-
-    def add(state: Column, x: Column) -> Column:
-        begin = state["at"] + F.length(x["between"])
-        end = begin + F.length(x["whole"])
-        span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), end.alias("end"))
-        return F.struct(
-            F.coalesce(end, begin).alias("at"),
-            F.when(F.length(x["part"]) >= rule.least, F.concat(state["spans"], F.array(span)))
-            .otherwise(state["spans"])
-            .alias("spans"),
-        )
-
-    zipped = F.arrays_zip(between.alias("between"), whole.alias("whole"), part.alias("part"))
-    return F.aggregate(zipped, start, add)["spans"]
+    found = F.arrays_zip(
+        F.split(text, rule.pattern, -1).alias("between"),
+        F.regexp_extract_all(text, pattern, F.lit(0)).alias("whole"),
+        F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("part"),
+    )
+    lengths = F.transform(
+        found, lambda x: F.struct(*[F.coalesce(F.length(x[c]), F.lit(0)).alias(c) for c in ("between", "whole", "part")])
+    )
+
+    def span(x: Column, at: Column) -> Column:
+        start = at + x["between"]
+        place = F.struct(start.alias("start"), F.lit(rank).alias("rank"), (start + x["whole"]).alias("end"))
+        return F.when(x["part"] >= rule.least, place)
+
+    def places(x: Column) -> Column:
+        steps = F.transform(x, lambda m: m["between"] + m["whole"])
+        return F.array_compact(F.zip_with(x, _before(steps, lambda a, b: a + b), span))
+
+    return _let(lengths, places)
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -117,39 +149,43 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     ``rank`` is the rule's place in ``rules``.  Spans of one rule don't
     overlap; those of different rules may.  A null or empty text has none.
     Rows may repeat, and rows that share a doc_id share candidate rules, which
-    never changes a row's own matches.
+    never changes a row's own matches.  Other columns may have any name; one
+    called ``secrets`` is replaced.
     """
-    kinds = candidate_rules(docs, rules).withColumnRenamed("doc_id", "of_doc")
+    kinds = candidate_rules(docs, rules).select(F.struct("doc_id").alias("id"), "kinds")
+    # The rows travel as structs, so that their columns may have any name.
+    rows = docs.drop("secrets").select(F.struct("doc_id").alias("id"), F.struct("*").alias("row"))
     found = []
     for rank, rule in enumerate(rules):
-        spans = _spans(F.col("text"), rule, rank)
+        spans = _spans(F.col("row")["text"], rule, rank)
         if required_trigrams(rule.pattern):
             spans = F.when(F.array_contains("kinds", rule.kind), spans)
         found.append(F.coalesce(spans, F.expr("array_repeat(struct(0 AS start, 0 AS rank, 0 AS end), 0)")))
-    return (
-        docs.join(kinds, docs["doc_id"].eqNullSafe(kinds["of_doc"]), "left")
-        .withColumn("secrets", F.array_sort(F.concat(*found)))
-        .drop("of_doc", "kinds")
-    )
+    return rows.join(kinds, "id", "left").select("row.*", F.array_sort(F.concat(*found)).alias("secrets"))
+
+
+def _cut(text: Column, pieces: Column) -> Column:
+    """The parts (from, to) of ``text``, in order.  Finding a place means counting from the start, so whole blocks are cut first."""
+
+    def of_block(block: Column) -> Column:
+        first = block[0]["from"]
+        part = F.substring(text, first + 1, F.element_at(block, -1)["to"] - first)
+        return _let(part, lambda t: F.transform(block, lambda p: F.substring(t, p["from"] - first + 1, p["to"] - p["from"])))
+
+    return F.flatten(F.transform(_blocks(pieces), of_block))
 
 
 def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
-    """``text`` with every stretch that the spans cover replaced by ``mark``."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-
-    def add(state: Column, span: Column) -> Column:
-        kept = F.substring(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
-        return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"),
-            F.when(span["end"] <= state["at"], state["out"])
-            .when(span["start"] < state["at"], state["out"])
-            .otherwise(F.concat(state["out"], kept, F.lit(mark)))
-            .alias("out"),
-        )
-
-    return F.when(F.size(spans) == 0, text).otherwise(
-        F.aggregate(spans, start, add, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
-    )
+    """``text`` with every stretch that the spans, sorted by start, cover replaced by ``mark``."""
+
+    def piece(start: Column, end: Column) -> Column:
+        return F.struct(start.alias("from"), end.alias("to"))
+
+    reached = _before(F.transform(spans, lambda s: s["end"]), lambda a, b: F.greatest(a, b))
+    between = F.filter(F.zip_with(spans, reached, lambda s, at: piece(at, s["start"])), lambda p: p["from"] <= p["to"])
+    rest = piece(F.array_max(F.transform(spans, lambda s: s["end"])), F.length(text))
+    kept = _let(F.concat(between, F.array(rest)), lambda pieces: _cut(text, pieces))
+    return F.when(F.size(spans) == 0, text).otherwise(F.array_join(kept, mark))
 
 
 def span_list(spans: Column, rules: tuple[Rule, ...] = RULES) -> Column:

@@ -4,14 +4,17 @@ The shingles of all documents are cut by hash into fragments of one global
 order.  Each fragment is counted on its own: how many different sets hold a
 shingle.  A shingle that no other set holds can't add to any overlap, so only
 shared ones go back to their documents, and a document whose shared shingles
-are fewer than the threshold of its set has no partner at all.
+are fewer than the threshold of its set has no partner at all.  Shingles that
+many sets hold, such as those of a licence, are known beforehand; their entries
+are dealt over all tasks by set, so that no task grows with such a shingle.
 
 The rest is ordered from rare to common.  Two sets that reach the threshold
 share a shingle near the start of that order.  Every set that holds such a
 shingle is first compared with the list's most typical set, which joins large
 groups of near copies in as many comparisons as they have members.  Pairs that
 could still link different components are then compared too, so no component
-is split.  Overlaps are counted per fragment and summed per pair.
+is split.  For the overlap of a pair the order is cut into stretches, which
+are counted separately and summed per pair.
 """
 
 from __future__ import annotations
@@ -29,7 +32,13 @@ from pairdiff.llm.text_batches import shingle_set, slices
 from pairdiff.sources.staging import new_run_dir, stage
 
 FRAGMENT_BYTES = 1 << 24
-OVERLAP_PARTS = 4
+#: A shingle is common in a slice of the input if more than one in so many of its sets hold it.
+COMMON_ONE_IN = 100
+#: The most frequent shingles that are dealt over all tasks; those beyond are counted in their fragment.
+MOST_COMMON = 100_000
+#: The global order is cut where shingles are held by more sets than this.
+STRETCH_ENDS = (2, 8, 64)
+COMMON = pa.list_(pa.struct([("hash", pa.int64()), ("sets", pa.int64())]))
 SHARED = pa.list_(pa.struct([("sets", pa.int32()), ("hash", pa.int64())]))
 
 
@@ -41,11 +50,22 @@ def _set_id(hashes: np.ndarray) -> int:
     return int(np.uint64(xxh3_64_intdigest(hashes.tobytes())).view(np.int64))
 
 
+def _common_here(sets: list[np.ndarray]) -> list[dict[str, int]]:
+    """The shingles that many of the different sets hold, with their number."""
+    different = list({_set_id(x): x for x in sets if len(x)}.values())
+    if len(different) < 2:
+        return []
+    hashes, held = np.unique(np.concatenate(different), return_counts=True)
+    many = held > max(1, len(different) // COMMON_ONE_IN)
+    return [{"hash": h, "sets": n} for h, n in zip(hashes[many].tolist(), held[many].tolist())]
+
+
 def shingle_signatures(docs: DataFrame, size: int = 5) -> DataFrame:
-    """(doc_id, text_id, n_shingles, set_id): the size and 64-bit digest of each document's shingle set.
+    """(doc_id, text_id, n_shingles, set_id, common): the size and 64-bit digest of each document's shingle set.
 
     Documents with equal sets have equal digests; without words it is null.
-    ``text_id`` tells rows apart that share a doc_id.
+    ``text_id`` tells rows apart that share a doc_id.  ``common`` stands on one
+    row of each slice of the input: the shingles that many of its sets hold.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,12 +77,41 @@ def shingle_signatures(docs: DataFrame, size: int = 5) -> DataFrame:
                     batch.column("text_id"),
                     pa.array([len(x) for x in sets], pa.int64()),
                     pa.array([_set_id(x) if len(x) else None for x in sets], pa.int64()),
+                    pa.array([_common_here(sets)] + [None] * (len(sets) - 1), COMMON),
                 ],
-                names=["doc_id", "text_id", "n_shingles", "set_id"],
+                names=["doc_id", "text_id", "n_shingles", "set_id", "common"],
             )
 
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_id"), F.col("text").cast("binary").alias("text"))
-    return rows.mapInArrow(run, "doc_id bigint, text_id bigint, n_shingles bigint, set_id bigint")
+    return rows.mapInArrow(
+        run, "doc_id bigint, text_id bigint, n_shingles bigint, set_id bigint, common array<struct<hash:bigint,sets:bigint>>"
+    )
+
+
+def common_shingles(signatures: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The most common shingles of all documents, sorted, and how many sets hold each.
+
+    At most ``MOST_COMMON`` reach the driver.  A set that stands in several
+    slices counts in each; the numbers only say which shingles are more common.
+    """
+    found = (
+        signatures.select(F.inline("common"))
+        .groupBy("hash")
+        .agg(F.sum("sets").alias("sets"))
+        .orderBy(F.desc("sets"), "hash")
+        .limit(MOST_COMMON)
+        .toArrow()
+        .sort_by("hash")
+    )
+    return found["hash"].to_numpy(), np.minimum(found["sets"].to_numpy(), np.iinfo(np.int32).max)
+
+
+def _places(hashes: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each hash is among the sorted common ones, and its place there."""
+    if not len(common):
+        return np.zeros(len(hashes), bool), np.zeros(len(hashes), int)
+    at = np.minimum(np.searchsorted(common, hashes), len(common) - 1)
+    return common[at] == hashes, at
 
 
 def _runs(values: np.ndarray) -> np.ndarray:
@@ -70,8 +119,11 @@ def _runs(values: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.flatnonzero(np.diff(values)) + 1, [len(values)]]) if len(values) else np.zeros(1, int)
 
 
-def _fragments(docs: DataFrame, fragments: int, size: int) -> DataFrame:
-    """One row per input slice and fragment: the slice's distinct sets and their shingles there."""
+def _fragments(docs: DataFrame, fragments: int, size: int, common: np.ndarray) -> DataFrame:
+    """One row per input slice and fragment: the slice's distinct sets and their shingles there.
+
+    Common shingles are in fragments of their own, numbered after the others and chosen by set.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -81,13 +133,13 @@ def _fragments(docs: DataFrame, fragments: int, size: int) -> DataFrame:
                 continue
             hashes = np.concatenate(list(by_id.values()))
             owner = np.repeat(np.arange(len(by_id)), [len(x) for x in by_id.values()])
-            fragment = hashes % fragments
+            ids = np.fromiter(by_id, dtype=np.int64, count=len(by_id))
+            fragment = np.where(_places(hashes, common)[0], fragments + ids[owner] % fragments, hashes % fragments)
             order = np.argsort(fragment, kind="stable")
             hashes, owner, fragment = hashes[order], owner[order], fragment[order]
             segments = _runs(fragment * len(by_id) + owner)
             rows = _runs(fragment)
             bounds = np.searchsorted(segments, rows).astype(np.int32)
-            ids = np.fromiter(by_id, dtype=np.int64, count=len(by_id))
             yield pa.record_batch(
                 [
                     pa.array(fragment[rows[:-1]]),
@@ -103,16 +155,24 @@ def _fragments(docs: DataFrame, fragments: int, size: int) -> DataFrame:
     )
 
 
-def _shared_in_fragment(table: pa.Table) -> pa.Table:
-    """The shingles of one fragment that several sets hold, given back to each of these sets."""
+def _shared_in_fragment(table: pa.Table, common: np.ndarray, held: np.ndarray) -> pa.Table:
+    """The shingles of one fragment that several sets hold, given back to each of these sets.
+
+    ``held`` tells how many sets hold each of the ``common`` shingles; the others are counted here.
+    """
     flat = {k: table[k].combine_chunks().flatten().to_numpy() for k in ("set_ids", "counts", "hashes")}
     first = np.zeros(len(flat["set_ids"]), dtype=bool)
     first[np.unique(flat["set_ids"], return_index=True)[1]] = True
     owner = np.repeat(np.arange(len(first)), flat["counts"])
     keep = first[owner]
     hashes, owner = flat["hashes"][keep], owner[keep]
-    _, inverse, sets = np.unique(hashes, return_inverse=True, return_counts=True)
-    sets = sets[inverse]
+    known, at = _places(hashes, common)
+    if known.any():
+        # A fragment of common shingles holds no others.
+        sets = held[at]
+    else:
+        _, inverse, sets = np.unique(hashes, return_inverse=True, return_counts=True)
+        sets = sets[inverse]
     hashes, owner, sets = hashes[sets > 1], owner[sets > 1], sets[sets > 1]
     rows = _runs(owner)
     shared = pa.StructArray.from_arrays(
@@ -126,22 +186,28 @@ def _shared_in_fragment(table: pa.Table) -> pa.Table:
     )
 
 
-def _candidates(docs: DataFrame, sizes: DataFrame, percent: int, size: int) -> DataFrame:
-    """(set_id, n, hashes): sets with enough shared shingles to have a partner, rare shingles first."""
+def _candidates(
+    docs: DataFrame, sizes: DataFrame, percent: int, size: int, common: np.ndarray, held: np.ndarray
+) -> DataFrame:
+    """(set_id, n, hashes, ends): sets with enough shared shingles to have a partner, rare shingles first.
+
+    ``ends`` tells where each stretch of the global order ends in ``hashes``.
+    """
     spark = docs.sparkSession
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     fragments = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), total // FRAGMENT_BYTES)
     shared = (
-        _fragments(docs, fragments, size)
+        _fragments(docs, fragments, size, common)
         .groupBy("fragment")
-        .applyInArrow(_shared_in_fragment, "set_id bigint, shared array<struct<sets:int,hash:bigint>>")
+        .applyInArrow(lambda table: _shared_in_fragment(table, common, held), "set_id bigint, shared array<struct<sets:int,hash:bigint>>")
     )
+    ends = [F.size(F.filter("shared", lambda s: s["sets"] <= end)) for end in STRETCH_ENDS]
     return (
         shared.groupBy("set_id")
         .agg(F.flatten(F.collect_list("shared")).alias("shared"))
         .join(sizes, "set_id")
         .where(F.size("shared") * 100 >= F.col("n") * percent)
-        .select("set_id", "n", F.sort_array("shared")["hash"].alias("hashes"))
+        .select("set_id", "n", F.sort_array("shared")["hash"].alias("hashes"), F.array(*ends, F.size("shared")).alias("ends"))
     )
 
 
@@ -151,7 +217,7 @@ def _may_link(n: Column, at: Column, m: Column, other_at: Column, percent: int)
 
 
 def _links(pairs: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) that reach the threshold; overlaps are counted per fragment, then summed."""
+    """The pairs (a, b) that reach the threshold; overlaps are counted per stretch of the order, then summed."""
     left = parts.select(F.col("set_id").alias("a"), F.col("n").alias("n_a"), "part", F.col("hashes").alias("of_a"))
     right = parts.select(F.col("set_id").alias("b"), F.col("n").alias("n_b"), "part", F.col("hashes").alias("of_b"))
     return (
@@ -224,7 +290,9 @@ def _text_groups(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFrame
         .groupBy("set_id")
         .agg(F.max("n_shingles").alias("n"), F.min("doc_id").alias("first_doc"))
     )
-    candidates = stage(_candidates(docs, sets.select("set_id", "n"), percent, size), f"{base}/candidates")
+    common, held = common_shingles(signatures)
+    candidates = _candidates(docs, sets.select("set_id", "n"), percent, size, common, held)
+    candidates = stage(candidates, f"{base}/candidates")
     needed = F.expr(f"(n * {percent} + 99) div 100").cast("int")
     postings = candidates.select(
         "set_id", "n", F.posexplode(F.slice("hashes", F.lit(1), F.size("hashes") - needed + 1)).alias("i", "hash"),
@@ -234,12 +302,13 @@ def _text_groups(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFrame
         "set_id",
         "n",
         F.posexplode(
-            F.transform(
-                F.sequence(F.lit(0), F.lit(OVERLAP_PARTS - 1)),
-                lambda k: F.filter("hashes", lambda h: F.pmod(h, F.lit(OVERLAP_PARTS)) == k),
+            F.zip_with(
+                F.concat(F.array(F.lit(0)), F.slice("ends", 1, len(STRETCH_ENDS))),
+                "ends",
+                lambda start, end: F.slice("hashes", start + 1, end - start),
             )
         ).alias("part", "hashes"),
-    )
+    ).where(F.size("hashes") > 0)
     links = stage(_links(_typical_pairs(postings, percent), parts, percent), f"{base}/typical-links")
     grouped = components(links).select(F.col("node").alias("set_id"), F.col("label").alias("comp"))
     labelled = postings.join(grouped, "set_id", "left").withColumn("comp", F.coalesce("comp", "set_id"))
