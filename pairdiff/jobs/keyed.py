@@ -157,6 +157,16 @@ def schedule_changes_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.diff_counts(ch, [F.to_date(start).alias("day")]).select("day", "inserted", "deleted", "updated")
 
 
+def schedule_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changed slots per channel and broadcast day, per channel, per day and in total, for one look at a sync."""
+    s, t = C.pair(spark, data_dir, C.SCHEDULE)
+    ch = D.classify(s, t, C.SCHEDULE.keys, carry=["nchannelid", "dtstart"]).where(F.col("op").isin(*D.CHANGE_OPS))
+    row = F.when(F.col("op") == D.DELETE, F.col("tgt")).otherwise(F.col("src"))
+    return D.diff_report(ch, nchannelid=row["nchannelid"], day=F.to_date(row["dtstart"])).select(
+        "grouped_by", "nchannelid", "day", "inserted", "deleted", "updated"
+    )
+
+
 def credit_changes_by_person(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per person, credits added, removed and changed.
 

@@ -590,15 +590,30 @@ def upsert(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFra
     return _in_target_schema(target, a, from_source.unionByName(from_target), conflicted, null_keyed)
 
 
-def diff_counts(changes: DataFrame, group_by: Sequence[Column | str] = ()) -> DataFrame:
-    """Identical, updated, inserted, deleted and conflicted key counts (one aggregate pass)."""
-    aggs = [
+def _op_counts() -> list[Column]:
+    return [
         F.count_if(F.col("op") == IDENTICAL).alias("identical"),
         F.count_if(F.col("op") == UPDATE).alias("updated"),
         F.count_if(F.col("op") == INSERT).alias("inserted"),
         F.count_if(F.col("op") == DELETE).alias("deleted"),
         F.count_if(F.col("op") == CONFLICT).alias("conflicted"),
     ]
+
+
+def diff_counts(changes: DataFrame, group_by: Sequence[Column | str] = ()) -> DataFrame:
+    """Identical, updated, inserted, deleted and conflicted key counts (one aggregate pass)."""
     if group_by:
-        return changes.groupBy(*group_by).agg(*aggs)
-    return changes.agg(*aggs)
+        return changes.groupBy(*group_by).agg(*_op_counts())
+    return changes.agg(*_op_counts())
+
+
+def diff_report(changes: DataFrame, **by: Column) -> DataFrame:
+    """The counts of ``diff_counts`` for each combination of the named columns, each alone, and in total.
+
+    All of them come from one pass.  ``grouped_by`` names the columns that a
+    row is about, joined by commas (empty for the total), which tells a group
+    whose value is null from a subtotal.
+    """
+    named = changes.select("op", *[c.alias(n) for n, c in by.items()])
+    about = F.concat_ws(",", *[F.when(F.grouping(n) == 0, F.lit(n)) for n in by])
+    return named.cube(*by).agg(about.alias("grouped_by"), *_op_counts())
