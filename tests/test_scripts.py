@@ -97,8 +97,11 @@ def test_resume_skips_finished_tables_and_ignores_partial_output(spark, sf001):
     os.makedirs(stray)
     with open(os.path.join(stray, "part-00000.parquet"), "w") as fh:
         fh.write("interrupted")
+    written = sorted(os.path.join(d, f) for d, _, files in os.walk(os.path.join(out, "parts")) for f in files)
     second = by_seq(scripts.sync_database_resume(spark, sf001, out))
     assert first == second
+    # Finished tables are taken as they are: the second run writes no part.
+    assert written == sorted(os.path.join(d, f) for d, _, files in os.walk(os.path.join(out, "parts")) for f in files)
 
 
 def test_changed_input_table_is_redone(spark, sf001):

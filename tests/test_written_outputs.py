@@ -91,9 +91,11 @@ def test_applied_tables_equal_the_source_outside_conflicts(spark, sf001):
 
 
 def test_upsert_is_written_and_idempotent(spark, sf001):
-    first = rows_of(database.person_upsert_written(spark, sf001))
-    again = rows_of(database.person_upsert_written(spark, sf001))
-    assert first == again == rows_of(keyed.person_upsert(spark, sf001))
+    written = database.person_upsert_written(spark, sf001)
+    first = rows_of(written)
+    assert first == rows_of(keyed.person_upsert(spark, sf001))
+    # The same export once more, into the result, changes nothing.
+    assert first == rows_of(D.upsert(C.source(spark, sf001, C.PERSON), written, C.PERSON.keys))
 
 
 def test_schema_compare_statuses(spark):
