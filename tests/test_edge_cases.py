@@ -215,3 +215,15 @@ def test_snapshot_load_of_an_empty_table(spark):
     out = snapshot_load(spark, {"empty": (empty, ["k"]), "some": (some, ["k"])}, new_run_dir(spark, "load"))
     got = {tuple(r) for r in out.collect()}
     assert got == {("empty", 0, 0, 0, 0), ("some", 3, 1, 1, 1)}
+
+
+KEY_FILTER_SOURCE = [(1, "a"), (1, "a"), (2, "b"), (3, "c"), (3, "d"), (4, "e"), (None, "n"), (6, "f")]
+KEY_FILTER_TARGET = [(1, "a"), (2, "x"), (3, "c"), (5, "g"), (6, "f"), (6, "h"), (6, "h"), (None, "m")]
+
+
+@pytest.mark.parametrize("bits", [64, D.FILTER_BITS])
+def test_apply_changes_is_exact_when_keys_share_filter_bits(spark, monkeypatch, bits):
+    monkeypatch.setattr(D, "FILTER_BITS", bits)
+    s, t = (spark.createDataFrame(rows, "k bigint, v string") for rows in (KEY_FILTER_SOURCE, KEY_FILTER_TARGET))
+    got = sorted(map(tuple, D.apply_changes(s, t, ["k"]).collect()), key=str)
+    assert got == sorted([(1, "a"), (2, "b"), (3, "c"), (4, "e"), (6, "f"), (6, "h"), (None, "n")], key=str)

@@ -110,3 +110,18 @@ def test_applying_changes_never_shuffles_whole_rows_of_plain_keys(spark, sf001):
 def test_key_violations_group_digests(spark, sf001):
     plan = executed_plan(keyed.credit_key_violations(spark, sf001))
     assert not any("strrole" in line for line in plan.split("\n") if "HashAggregate" in line)
+
+
+def joins_without_size_limit(spark, df_of):
+    """The join lines of a plan in which only what is marked for it is broadcast, as for large tables."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        return [line for line in executed_plan(df_of()).split("\n") if "Join" in line]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_applying_changes_passes_plain_rows_on_where_they_are_read(spark, sf001):
+    joins = joins_without_size_limit(spark, lambda: keyed.person_apply_changes(spark, sf001))
+    assert any("BroadcastHashJoin" in line and "LeftAnti" in line for line in joins)
