@@ -227,3 +227,13 @@ def test_apply_changes_is_exact_when_keys_share_filter_bits(spark, monkeypatch,
     s, t = (spark.createDataFrame(rows, "k bigint, v string") for rows in (KEY_FILTER_SOURCE, KEY_FILTER_TARGET))
     got = sorted(map(tuple, D.apply_changes(s, t, ["k"]).collect()), key=str)
     assert got == sorted([(1, "a"), (2, "b"), (3, "c"), (4, "e"), (6, "f"), (6, "h"), (None, "n")], key=str)
+
+
+@pytest.mark.parametrize("bits", [64, D.FILTER_BITS])
+def test_changes_and_violations_are_exact_when_keys_share_filter_bits(spark, monkeypatch, bits):
+    monkeypatch.setattr(D, "FILTER_BITS", bits)
+    s, t = (spark.createDataFrame(rows, "k bigint, v string") for rows in (KEY_FILTER_SOURCE, KEY_FILTER_TARGET))
+    changes = D.compare_changes(D.align(s, t, ["k"])).select("k", "op").collect()
+    assert sorted(map(tuple, changes)) == [(2, "update"), (4, "insert"), (5, "delete")]
+    violations = D.key_violations(s, ["k"]).collect()
+    assert sorted(map(tuple, violations), key=str) == [(1, 2, 1), (3, 2, 2), (None, 1, 1)]

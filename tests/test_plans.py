@@ -125,3 +125,9 @@ def joins_without_size_limit(spark, df_of):
 def test_applying_changes_passes_plain_rows_on_where_they_are_read(spark, sf001):
     joins = joins_without_size_limit(spark, lambda: keyed.person_apply_changes(spark, sf001))
     assert any("BroadcastHashJoin" in line and "LeftAnti" in line for line in joins)
+
+
+@pytest.mark.parametrize("job, sides", [(keyed.person_rows_to_update, 2), (keyed.credit_key_violations, 1)])
+def test_rows_of_other_keys_are_dropped_where_they_are_read(spark, sf001, job, sides):
+    joins = joins_without_size_limit(spark, lambda: job(spark, sf001))
+    assert sum("BroadcastHashJoin" in line and "LeftSemi" in line for line in joins) == sides
